@@ -16,9 +16,9 @@ The chain, applied per source and in this order (the order changes the result):
 11. declared municipality known to the boundary layer, and the point within the tolerance
     of it.
 
-Deduplication keeps "the first" row by ``row_seq`` with an aggregate of the minimum per key
-(partially aggregated before the shuffle, so a hot key such as the null id costs one row per
-map task) and a semi-join back on the unique ``(source, row_seq)``.
+Deduplication keeps "the first" row by ``row_seq`` with one aggregate of the least
+``(row_seq, row)`` per key, partially aggregated before the shuffle, so a hot key such as the
+null id costs one row per map task.
 """
 
 from __future__ import annotations
@@ -108,9 +108,18 @@ def max_surface_ok(r: CleaningRules) -> Column:
 
 
 def keep_first(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keep the row with the least ``row_seq`` per (source, *key); null keys compare equal."""
-    firsts = df.groupBy("source", *key).agg(F.min("row_seq").alias("row_seq")).select("source", "row_seq")
-    return df.join(firsts, ["source", "row_seq"], "left_semi")
+    """Keep the row with the least ``row_seq`` per (source, *key); null keys compare equal.
+
+    One aggregation of ``min(struct(row_seq, ...))``: the struct orders by ``row_seq`` first
+    (unique within a source), so the minimum is the whole first row. Partial aggregation
+    before the shuffle reduces a hot key (such as the null id) to one row per map task, and
+    no self-join re-reads the input.
+    """
+    others = ["row_seq"] + [c for c in df.columns if c not in ("source", "row_seq", *key)]
+    first = F.min(F.struct(*others)).alias("_first")
+    return (df.groupBy("source", *key).agg(first)
+            .select("source", *key, *[F.col(f"_first.{c}").alias(c) for c in others])
+            .select(*df.columns))
 
 
 def with_projection(df: DataFrame) -> DataFrame:

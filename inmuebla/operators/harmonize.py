@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from inmuebla import config
 from inmuebla.functions.text import decimal_comma, digits_and_dot, fold_accents
-from inmuebla.operators.ranking import with_positions
+from inmuebla.operators.ranking import with_file_positions
 
 # Column order of a harmonised listing table.
 LISTING_COLUMNS = ["source", "row_seq", "fetched_at", "id_offer", "adress", "type", "price", "currency",
@@ -92,9 +92,9 @@ def alias_municipalities(df: DataFrame, aliases: Mapping[str, str] | None) -> Da
 def harmonize_listings(raw: DataFrame) -> DataFrame:
     """Raw collector rows of sites A, B and C as one clean listing table.
 
-    Exact repeated deliveries (same ``row_seq``) appear once.
+    Exact repeated deliveries (same ``row_seq``, hence the same source) appear once.
     """
-    return (raw.dropDuplicates(["row_seq"])
+    return (raw.dropDuplicates(["source", "row_seq"])
             .transform(derive_mode)
             .transform(canonical_types)
             .transform(repair_room_counts)
@@ -113,9 +113,9 @@ def harmonize_legacy(legacy: DataFrame, aliases: Mapping[str, str] | None = None
     """The 2015 text extract projected onto the listing schema.
 
     ``legacy`` carries ``file_path`` and ``row_index`` (its stored order); ``row_seq`` is the
-    1-based position in that order, numbered without moving the table through one task.
+    1-based position in that order, numbered from per-file offsets without shuffling the rows.
     """
-    numbered = with_positions(legacy, ["file_path", "row_index"], pos_col="row_seq")
+    numbered = with_file_positions(legacy, pos_col="row_seq")
     tipo = F.col("tipoinmueb")
     out = numbered.select(
         F.lit("legacy").alias("source"),

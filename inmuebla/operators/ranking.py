@@ -16,11 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+def with_file_positions(df: DataFrame, pos_col: str = "pos", file_col: str = "file_path",
+                        index_col: str = "row_index") -> DataFrame:
+    """Add ``pos_col``: the 1-based position of each row in the table's stored order.
+
+    Stored order is file path, then row index within the file (Parquet's ``_metadata``
+    columns). Only a per-file row count is aggregated; its running sum gives each file's
+    offset, and that table (one row per file) is broadcast back, so the data itself is never
+    shuffled or sorted.
+    """
+    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_file.select(
+        F.col(file_col).alias("_file"),
+        F.coalesce(F.sum("_n").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    joined = df.join(F.broadcast(offsets), df[file_col] == offsets["_file"], "inner")
+    return joined.withColumn(pos_col, F.col("_offset") + F.col(index_col) + F.lit(1)).drop("_file", "_offset")
 
 
 def with_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),

@@ -124,23 +124,28 @@ def default_tile(zones: DataFrame) -> float:
 
 
 def points_in_zones(points: DataFrame, zones: DataFrame, tile: float | None = None,
-                    eps: float = config.TOUCH_EPS_M) -> DataFrame:
+                    eps: float = config.TOUCH_EPS_M, how: str = "inner") -> DataFrame:
     """Every (point, zone) pair where the zone contains the point or lies within ``eps`` of it.
 
     Points carry ``x``, ``y`` in metres. Each point falls in exactly one tile, so a pair is
     found once; the tile table is broadcast when its size allows, otherwise both sides shuffle
-    on the tile key (adaptive execution splits a hot tile).
+    on the tile key (adaptive execution splits a hot tile). With ``how='left'`` a point in no
+    zone keeps one row with null ``zone_id`` and ``zone_name``; the geometric test sits in the
+    join condition, so this is still a single equi-join.
     """
     tile = tile or default_tile(zones)
     tiles = broadcast_if_small(
-        zone_tiles(zones, tile, eps).select("tx", "ty", F.col("zone_id").alias("_zone_id"),
-                                            F.col("name").alias("_zone_name"),
-                                            "xmin", "ymin", "xmax", "ymax", "edges"))
-    pts = points.withColumn("tx", F.floor(F.col("x") / tile)).withColumn("ty", F.floor(F.col("y") / tile))
-    x, y = F.col("x"), F.col("y")
-    hit = ((x >= F.col("xmin") - eps) & (x <= F.col("xmax") + eps)
-           & (y >= F.col("ymin") - eps) & (y <= F.col("ymax") + eps)
-           & geo.intersects(F.col("edges"), x, y, eps))
-    return (pts.join(tiles, ["tx", "ty"], "inner").where(hit)
-            .drop("tx", "ty", "xmin", "ymin", "xmax", "ymax", "edges")
+        zone_tiles(zones, tile, eps).select(F.col("tx").alias("_tx"), F.col("ty").alias("_ty"),
+                                            F.col("zone_id").alias("_zone_id"), F.col("name").alias("_zone_name"),
+                                            F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
+                                            F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
+                                            F.col("edges").alias("_edges")))
+    pts = points.withColumn("_ptx", F.floor(F.col("x") / tile)).withColumn("_pty", F.floor(F.col("y") / tile))
+    x, y = pts["x"], pts["y"]
+    hit = ((x >= F.col("_xmin") - eps) & (x <= F.col("_xmax") + eps)
+           & (y >= F.col("_ymin") - eps) & (y <= F.col("_ymax") + eps)
+           & geo.intersects(F.col("_edges"), x, y, eps))
+    cond = (pts["_ptx"] == tiles["_tx"]) & (pts["_pty"] == tiles["_ty"]) & hit
+    return (pts.join(tiles, cond, how)
+            .drop("_ptx", "_pty", "_tx", "_ty", "_xmin", "_ymin", "_xmax", "_ymax", "_edges")
             .withColumnRenamed("_zone_id", "zone_id").withColumnRenamed("_zone_name", "zone_name"))

@@ -6,12 +6,9 @@ decide whether to write, count or feed it into a later job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inmuebla.functions.text import upper_folded
 from inmuebla.operators import cleaning, harmonize, zones
 from inmuebla.sources import tables
 
@@ -111,18 +108,3 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("source", "n_input", "well_located", "too_far", "unmatched",
                       F.when(F.col("n_input") > 0,
                              (F.col("too_far") + F.col("unmatched")) * 100.0 / F.col("n_input")).alias("pct_rejected"))
-
-
-def transect(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Validated sales restricted to a strip of municipalities given by name.
-
-    Names are compared after upper-casing and folding accents; with no names given, the
-    default strip is the municipalities of the layer's first parent... of the caller's choice.
-    """
-    names = list(names or [])
-    sales = validated_sales(spark, data_dir)
-    if not names:
-        return sales.limit(0).select("source", "row_seq", "municipio", "price", "surface_grnd", "x", "y")
-    wanted = spark.createDataFrame([(n,) for n in names], "name string").select(upper_folded(F.col("name")).alias("name"))
-    return (sales.join(F.broadcast(wanted), sales["municipio"] == wanted["name"], "left_semi")
-            .select("source", "row_seq", "municipio", "price", "surface_grnd", "x", "y"))
