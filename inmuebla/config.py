@@ -97,3 +97,32 @@ LAYOUT_A_BASE = "https://casa.alfa-listados.example/"
 LAYOUT_B_BASE = "https://www.beta-inmuebles.example/"
 LAYOUT_C_FORM_URL = "https://www.gamma-casas.example/busca-tu-casa.php"
 WANTED_TYPES = ["casas", "departamentos", "terrenos"]
+
+# Layout-C search form: the site's field names and fixed values, in the form's order. The
+# mode, state and page size are filled per request.
+LAYOUT_C_FORM = [
+    ("busca_motivo", None),
+    ("busca_estado", None),
+    ("busca_municipio_CDMX", "X"),
+    ("busca_municipio_EDOMEX", "X"),
+    ("busca_municipio_PUEBLA", "X"),
+    ("busca_municipio_JALISCO", "X"),
+    ("busca_colonia", ""),
+    ("busca_tipo_inmueble", "X"),
+    ("busca_precio_min", ""),
+    ("busca_precio_max", ""),
+    ("busca_superficie", ""),
+    ("busca_dormitorio", "X"),
+    ("busca_banos", "X"),
+    ("busca_antiguedad", "X"),
+    ("busca_estacionamiento", "X"),
+    ("busca_nivel", "X"),
+    ("resultados_por_pagina", None),
+    ("ordenar_resultados", "PRECIO|DESC"),
+    ("pagina_busqueda", "1"),
+    ("tipo_busqueda", "busca_tu_casa"),
+]
+# Page size of the first request, before the result count is known.
+LAYOUT_C_FIRST_PAGE_SIZE = 10
+# Offers per layout-B results page.
+LAYOUT_B_PAGE_SIZE = 20
