@@ -199,7 +199,8 @@ def cleaning_steps(listings: DataFrame, mun_zones: DataFrame, r: CleaningRules =
     checked = checked.select(
         *[c for c in checked.columns if c not in ("_s", "dist_ok", "known")],
         F.when(~F.col("known"), 11).when(~F.col("dist_ok"), 11).alias("step"),
-        F.when(~F.col("known"), "unknown_municipality").when(~F.col("dist_ok"), "too_far").alias("reason"))
+        F.when(~F.col("known"), "unknown_municipality").when(~F.col("dist_ok"), "too_far").alias("reason"),
+        F.when(F.col("known") & F.col("dist_ok"), F.col("municipio")).alias("mun_reel"))
     removed = (staged.where(F.col("_s").isNotNull())
                .withColumn("step", F.col("_s")).withColumn("reason", F.lit(None).cast("string")).drop("_s"))
     return checked.unionByName(removed, allowMissingColumns=True)
