@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inmuebla.session import cut_lineage
+
 
 def with_file_positions(df: DataFrame, pos_col: str = "pos", file_col: str = "file_path",
                         index_col: str = "row_index") -> DataFrame:
@@ -48,6 +50,9 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
     group_cols = list(group_cols)
     keys = group_cols + list(order_cols)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The input is read three times (range sampling, the ranged pass, the per-partition
+    # counts); a checkpoint computes it once and keeps retries from recomputing its lineage.
+    df = cut_lineage(df)
     ranged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
