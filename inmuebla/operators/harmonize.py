@@ -115,7 +115,7 @@ def harmonize_legacy(legacy: DataFrame, aliases: Mapping[str, str] | None = None
     ``legacy`` carries ``file_path`` and ``row_index`` (its stored order); ``row_seq`` is the
     1-based position in that order, numbered from per-file offsets without shuffling the rows.
     """
-    numbered = with_file_positions(legacy, pos_col="row_seq")
+    numbered = with_file_positions(legacy, pos_col="row_seq", n_files=len(legacy.inputFiles()))
     tipo = F.col("tipoinmueb")
     out = numbered.select(
         F.lit("legacy").alias("source"),

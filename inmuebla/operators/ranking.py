@@ -19,14 +19,17 @@ from inmuebla.session import cut_lineage
 
 
 def with_file_positions(df: DataFrame, pos_col: str = "pos", file_col: str = "file_path",
-                        index_col: str = "row_index") -> DataFrame:
+                        index_col: str = "row_index", n_files: int | None = None) -> DataFrame:
     """Add ``pos_col``: the 1-based position of each row in the table's stored order.
 
     Stored order is file path, then row index within the file (Parquet's ``_metadata``
-    columns). Only a per-file row count is aggregated; its running sum gives each file's
-    offset, and that table (one row per file) is broadcast back, so the data itself is never
-    shuffled or sorted.
+    columns). A table stored as one file (``n_files == 1``) needs nothing more. Otherwise
+    only a per-file row count is aggregated; its running sum gives each file's offset, and
+    that table (one row per file) is broadcast back, so the data itself is never shuffled or
+    sorted.
     """
+    if n_files == 1:
+        return df.withColumn(pos_col, F.col(index_col) + F.lit(1))
     per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_file.select(
         F.col(file_col).alias("_file"),

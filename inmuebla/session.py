@@ -20,6 +20,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
             .config("spark.sql.execution.arrow.pyspark.enabled", "true")
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
+            # Stored pages run to tens of kilobytes: keep Arrow batches to the Python page
+            # parser small enough for executor memory.
+            .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
             .getOrCreate())
 
 

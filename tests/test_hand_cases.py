@@ -227,3 +227,13 @@ def test_projection_round_trip_is_finite(spark):
     x, y = geo.project_xy(F.col("lng"), F.col("lat"))
     ys = [r.y for r in df.select(y.alias("y")).orderBy("y").collect()]
     assert all(math.isfinite(v) for v in ys) and ys == sorted(ys)
+
+
+def test_file_positions_across_files(spark, scratch):
+    spark.range(0, 300).repartition(3).write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t").select("id", "_metadata.file_path", "_metadata.row_index")
+    got = ranking.with_file_positions(df, "pos", n_files=len(df.inputFiles())).collect()
+    order = sorted(got, key=lambda r: (r.file_path, r.row_index))
+    assert [r.pos for r in order] == list(range(1, 301))
+    unknown = ranking.with_file_positions(df, "pos").collect()
+    assert sorted(r.pos for r in unknown) == list(range(1, 301))
