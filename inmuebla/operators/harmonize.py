@@ -89,12 +89,16 @@ def alias_municipalities(df: DataFrame, aliases: Mapping[str, str] | None) -> Da
     return df.replace(dict(aliases), subset=["municipio"])
 
 
-def harmonize_listings(raw: DataFrame) -> DataFrame:
+def harmonize_listings(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Raw collector rows of sites A, B and C as one clean listing table.
 
-    Exact repeated deliveries (same ``row_seq``, hence the same source) appear once.
+    Exact repeated deliveries (same ``row_seq``, hence the same source) appear once. With
+    ``drop_repeats=False`` they are kept, for callers whose own deduplication collapses
+    identical rows anyway (this saves a shuffle and lets row filters reach the scan).
     """
-    return (raw.dropDuplicates(["source", "row_seq"])
+    if drop_repeats:
+        raw = raw.dropDuplicates(["source", "row_seq"])
+    return (raw
             .transform(derive_mode)
             .transform(canonical_types)
             .transform(repair_room_counts)

@@ -49,14 +49,30 @@ def zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(tract_layer(spark, data_dir)))
 
 
+# Columns the cleaning and every job built on it read; the rest are pruned at the scan.
+CLEANING_INPUT = ["source", "row_seq", "id_offer", "type", "price", "currency", "surface_grnd", "surface_good",
+                  "nb_room", "nb_bathroom", "lat", "lng", "colonia", "municipio", "desc_good", "mode"]
+
+
+def cleaning_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both harmonised sources, pruned to the cleaning's columns.
+
+    Repeated deliveries are not dropped here: they are identical rows with the same site id,
+    so the first-per-id deduplication of the cleaning collapses them, and the row filters of
+    the first steps sit directly on the scans.
+    """
+    sites = harmonize.harmonize_listings(tables.read_raw_listings(spark, data_dir), drop_repeats=False)
+    return sites.select(*CLEANING_INPUT).unionByName(harmonized_legacy(spark, data_dir).select(*CLEANING_INPUT))
+
+
 def cleaned(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = cleaning.SALES) -> DataFrame:
     """Steps 1 to 10 of the cleaning over every source (before the location check)."""
-    return cleaning.clean_listings(all_listings(spark, data_dir), rules)
+    return cleaning.clean_listings(cleaning_input(spark, data_dir), rules)
 
 
 def validated(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = cleaning.SALES) -> DataFrame:
     """Steps 1 to 11: offers within the tolerance of their declared municipality."""
-    return cleaning.clean_validate(all_listings(spark, data_dir), municipality_layer(spark, data_dir), rules)
+    return cleaning.clean_validate(cleaning_input(spark, data_dir), municipality_layer(spark, data_dir), rules)
 
 
 def validated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
