@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from inmuebla import config
 from inmuebla.operators import classify, grids, zones
 from inmuebla.plans import cleaning as plans
+from inmuebla.session import cut_lineage
 from inmuebla.sources import tables
 
 METRIC_COLUMNS = classify.METRICS
@@ -62,7 +63,9 @@ def regular_cells(sales: DataFrame, frame: DataFrame, sizes: Sequence[int], by:
                   .groupBy(*by, "ix", "iy").agg(*[F.sum(c).alias(c) for c in grids.PARTIAL_SUMS]))
         cells = grids.market_metrics(rolled, F.lit(float(s) * s)).withColumn("cell_size", F.lit(s))
         out = cells if out is None else out.unionByName(cells)
-    return out
+    # The cell table (bounded by the area) feeds both the breaks and the classes: compute it
+    # once from the listings and keep it in the checkpoint folder.
+    return cut_lineage(out)
 
 
 def house_price_m2_grid(spark: SparkSession, data_dir: str, size: int = config.GRID_SIZE,
@@ -72,7 +75,7 @@ def house_price_m2_grid(spark: SparkSession, data_dir: str, size: int = config.G
     Cells with fewer than ``nb_min`` offers are masked (class 0) but still count in the breaks.
     """
     sales = plans.validated_sales(spark, data_dir).where((F.col("year") == year) & (F.col("type") == house_type))
-    cells = grids.regular_cells(sales, grid_frame(spark, data_dir), size)
+    cells = cut_lineage(grids.regular_cells(sales, grid_frame(spark, data_dir), size))
     classed = classify.with_classes(cells, [], "price_m2", "price_m2")
     masked = F.col("nb_offers") < nb_min
     return classed.select(
@@ -101,7 +104,8 @@ def adaptive_grid_leaves(spark: SparkSession, data_dir: str, size_max: int = con
 
 
 def adaptive_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grids.adaptive_cells(plans.validated_sales(spark, data_dir), grid_frame(spark, data_dir), ["year"])
+    """Market metrics per adaptive-grid leaf and year, computed once into the checkpoint folder."""
+    return cut_lineage(grids.adaptive_cells(plans.validated_sales(spark, data_dir), grid_frame(spark, data_dir), ["year"]))
 
 
 def adaptive_grid_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,7 @@ def zone_stats(points: DataFrame, layer: DataFrame, nb_min: int, by: Sequence[st
 
 
 def zone_map(spark: SparkSession, data_dir: str, layer: DataFrame, nb_min: int) -> DataFrame:
-    stats = zone_stats(plans.validated_sales(spark, data_dir), layer, nb_min)
+    stats = cut_lineage(zone_stats(plans.validated_sales(spark, data_dir), layer, nb_min))
     classed = classify.with_classes(stats, ["year"], "price_m2", "price_m2")
     return classed.select(F.col("year").cast("int"), "zone_id", "name", F.col("nb_offers").cast("bigint"),
                           "avg_price", "avg_surf", "area_m2", "price_m2", "offers_km2", F.col("class_id").cast("int"))

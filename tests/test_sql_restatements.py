@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from inmuebla.plans import cleaning, cleaning_sql, reports
+from inmuebla.plans import cleaning, cleaning_sql, crawl, crawl_sql, reports, reports_sql
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -16,6 +16,13 @@ CASES = [
      ["year", "mun_reel", "source"]),
     ("summarize_metric", reports.summarize_metric, cleaning_sql.SUMMARY_SQL, ["year", "source"]),
     ("point_layer_export", reports.point_layer_export, cleaning_sql.POINT_LAYER_SQL, ["source", "row_seq"]),
+    ("names_by_municipality", reports.names_by_municipality, reports_sql.NAMES_BY_MUNICIPALITY_SQL, ["mun_name"]),
+    ("relisted_offers", reports.relisted_offers, reports_sql.RELISTED_OFFERS_SQL, ["source", "id_offer"]),
+    ("cross_source_duplicates", reports.cross_source_duplicates, reports_sql.CROSS_SOURCE_DUPLICATES_SQL,
+     ["desc_good", "municipio", "surface_grnd"]),
+    ("search_urls_layout_a", crawl.search_urls_layout_a, crawl_sql.SEARCH_URLS_A_SQL, ["url"]),
+    ("search_urls_layout_b", crawl.search_urls_layout_b, crawl_sql.SEARCH_URLS_B_SQL, ["url"]),
+    ("uncovered_places", crawl.uncovered_places, crawl_sql.UNCOVERED_PLACES_SQL, ["row_seq"]),
 ]
 
 
