@@ -105,7 +105,6 @@ def attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.coalesce(F.col("step"), F.lit(99)) > 1).alias("n_mode"),
         F.count_if(F.coalesce(F.col("step"), F.lit(99)) > 10).alias("n_clean"),
         F.count_if(F.col("step").isNull()).alias("n_final"))
-    pct = lambda num: F.when(F.col("n_mode") > 0, F.col(num) * 100.0 / F.col("n_mode"))  # noqa
     return agg.select(
         "source", "n_mode", "n_clean", (F.col("n_mode") - F.col("n_clean")).alias("removed"),
         F.when(F.col("n_mode") > 0, (F.col("n_mode") - F.col("n_clean")) * 100.0 / F.col("n_mode")).alias("pct_removed"),

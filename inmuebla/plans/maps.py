@@ -244,10 +244,10 @@ def _grid_2000_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return regular_cells(plans.validated_sales(spark, data_dir), grid_frame(spark, data_dir), [config.GRID_SIZE])
 
 
-def cross_year_grid_comparison(spark: SparkSession, data_dir: str, reference_year: int = 2023) -> DataFrame:
-    """2 km cells of every year classed by price per m² on the breaks of ``reference_year``."""
+def cross_year_grid_comparison(spark: SparkSession, data_dir: str, scale_year: int = 2023) -> DataFrame:
+    """2 km cells of every year classed by price per m² on the breaks of ``scale_year``."""
     cells = _grid_2000_price(spark, data_dir).select("year", "ix", "iy", "nb_offers", "price_m2")
-    ref = cells.where(F.col("year") == reference_year)
+    ref = cells.where(F.col("year") == scale_year)
     classed = classify.with_classes(cells, [], "price_m2", "price_m2", breaks_from=ref)
     return classed.select(F.col("year").cast("int"), F.col("ix").cast("bigint"), F.col("iy").cast("bigint"),
                           F.col("nb_offers").cast("bigint"), "price_m2", F.col("class_id").cast("int"))

@@ -1,4 +1,5 @@
-"""Hand-worked cases for thresholds, null paths and geometry, on rows built here."""
+"""Hand-worked cases for thresholds, null paths and geometry. All listing rows, names and shapes
+here are made up for the test."""
 
 import math
 
