@@ -32,6 +32,7 @@ from inmuebla import config
 from inmuebla.functions import geo
 from inmuebla.functions.text import fold_accents
 from inmuebla.operators.zones import near_declared, zones_by_name
+from inmuebla.session import cut_lineage
 
 CONTENT_KEY = ["desc_good", "municipio", "surface_grnd", "colonia"]
 
@@ -181,6 +182,8 @@ def cleaning_steps(listings: DataFrame, mun_zones: DataFrame, r: CleaningRules =
     base = listings.withColumn("_s", first)
     base = base.withColumn("price", F.when(F.col("_s").isNull(), converted_price(r)).otherwise(F.col("price")))
     base = base.withColumn("_s", F.when(F.col("_s").isNull() & ~price_ok(r), 5).otherwise(F.col("_s")))
+    # Read by both deduplications and by the final flagging: compute it once.
+    base = cut_lineage(base)
     p5 = base.where(F.col("_s").isNull())
     k6 = keep_first(p5, ["id_offer"])
     k7 = keep_first(k6, CONTENT_KEY)

@@ -89,7 +89,8 @@ def validated_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_steps(spark: SparkSession, data_dir: str,
                    rules: cleaning.CleaningRules = cleaning.SALES) -> DataFrame:
     """Every harmonised row with the first step that removed it (null for survivors)."""
-    return cleaning.cleaning_steps(all_listings(spark, data_dir), municipality_layer(spark, data_dir), rules)
+    listings = all_listings(spark, data_dir).select(*CLEANING_INPUT)
+    return cleaning.cleaning_steps(listings, municipality_layer(spark, data_dir), rules)
 
 
 def rejected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
