@@ -93,3 +93,42 @@ def test_class_histogram_sums_to_cells(spark, small):
     h = maps.class_histogram(spark, small).groupBy("year", "cell_size", "metric").agg(F.sum("n_cells").alias("n"))
     m = maps.regular_grid_maps(spark, small).groupBy("year", "cell_size", "metric").count()
     assert sorted(h.collect()) == sorted(m.collect())
+
+
+def _recursive_leaves(points, x0, y0, nx, ny, size, size_min, split_at):
+    """The quadtree by its recursive definition, in plain Python."""
+    out = []
+
+    def visit(ix, iy, s, pts):
+        if len(pts) >= split_at and s > size_min:
+            half = s / 2
+            for cx in (0, 1):
+                for cy in (0, 1):
+                    kx, ky = 2 * ix + cx, 2 * iy + cy
+                    sub = [(x, y) for x, y in pts if int((x - x0) // half) == kx and int((y - y0) // half) == ky]
+                    visit(kx, ky, half, sub)
+        elif pts:
+            out.append((int(s), ix, iy, len(pts)))
+
+    cells = defaultdict(list)
+    for x, y in points:
+        ix, iy = int((x - x0) // size), int((y - y0) // size)
+        if 0 <= ix < nx and 0 <= iy < ny:
+            cells[(ix, iy)].append((x, y))
+    for (ix, iy), pts in cells.items():
+        visit(ix, iy, size, pts)
+    return sorted(out)
+
+
+def test_adaptive_grid_equals_recursive_model(spark, data_root):
+    import math
+
+    d = f"{data_root}/sf0.1"
+    f = maps.grid_frame(spark, d).first()
+    nx, ny = math.ceil((f.x1 - f.x0) / 2000), math.ceil((f.y1 - f.y0) / 2000)
+    pts = [(r.x, r.y) for r in cleaning.validated_sales(spark, d).where("year = 2023").select("x", "y").collect()]
+    want = _recursive_leaves(pts, f.x0, f.y0, nx, ny, 2000, 500, 20)
+    got = sorted((r.cell_size, r.ix, r.iy, r.nb_points)
+                 for r in maps.adaptive_grid_leaves(spark, d).where("year = 2023").collect())
+    assert {s for s, *_ in want} == {2000, 1000, 500}
+    assert got == want
