@@ -24,7 +24,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Overwrite a CSV table with a header, quoted multi-line text and ``NA`` for nulls."""
     w = (df.write.mode("overwrite").option("header", True).option("nullValue", "NA")
-         .option("escape", '"').option("quoteAll", False))
+         .option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.csv(path)

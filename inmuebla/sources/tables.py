@@ -7,8 +7,11 @@ of shifting data, and Parquet scans prune to the columns each job selects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inmuebla.functions.text import slug
+from inmuebla.operators.ranking import with_positions
 from inmuebla.session import table_path
 
 VERTEX = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -105,3 +108,61 @@ def read_legacy_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_pages")
+
+
+# ---------------------------------------------------------------------------------------------
+# Text formats: collector CSV files, the 2015 extract, display-name gazetteers, GeoJSON zones
+# ---------------------------------------------------------------------------------------------
+
+# Timestamps keep their microseconds in CSV files.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_LISTINGS) -> DataFrame:
+    """Collector output as CSV: a header, quoted multi-line text, ``NA`` for nulls.
+
+    The first column is the row number (``row_seq``); the rest follow ``schema``.
+    """
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", "NA").option("timestampFormat", CSV_TIMESTAMP).csv(path))
+
+
+def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The 2015 extract as ``;``-separated text, every column a string, with its stored position.
+
+    With ``multiLine`` each file is read whole by one task, so the generated id counts rows
+    in file order; its low bits are the row index within the file.
+    """
+    df = (spark.read.schema(LEGACY_LISTINGS).option("header", True).option("sep", ";").option("multiLine", True)
+          .csv(path))
+    return df.select("*", F.col("_metadata.file_path").alias("file_path"),
+                     (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("row_index"))
+
+
+def read_gazetteer_names(spark: SparkSession, path: str) -> DataFrame:
+    """A display-name gazetteer (no header: municipality, state) as URL slugs with row numbers."""
+    raw = (spark.read.schema("municipio string, estado string").option("header", False).option("multiLine", True)
+           .csv(path).select("*", F.monotonically_increasing_id().alias("_id")))
+    numbered = with_positions(raw, ["_id"], pos_col="row_seq")
+    return numbered.select(F.col("row_seq").cast("bigint"), slug(F.col("municipio")).alias("municipio"),
+                           slug(F.col("estado")).alias("estado"))
+
+
+_GEOMETRY = T.StructType([T.StructField("type", T.StringType()),
+                          T.StructField("coordinates", T.StringType())])
+
+
+def read_zones_geojson(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
+    """Zones from newline-delimited GeoJSON features: ``properties`` columns plus ``polygons``.
+
+    Polygons become one-part multipolygons; coordinates become ``struct<x, y>`` vertices.
+    """
+    feature = T.StructType([T.StructField("geometry", _GEOMETRY), T.StructField("properties", properties)])
+    parsed = spark.read.text(path).select(F.from_json("value", feature).alias("f"))
+    coords = F.col("f.geometry.coordinates")
+    multi = F.from_json(coords, T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))))
+    single = F.from_json(coords, T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
+    parts = F.when(F.col("f.geometry.type") == "Polygon", F.array(single)).otherwise(multi)
+    polygons = F.transform(parts, lambda part: F.transform(part, lambda ring: F.transform(
+        ring, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))))
+    return parsed.select("f.properties.*", polygons.cast(POLYGONS).alias("polygons"))
