@@ -23,6 +23,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
             # Stored pages run to tens of kilobytes: keep Arrow batches to the Python page
             # parser small enough for executor memory.
             .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+            # Streaming deduplication keeps every seen row number: hold that state on local
+            # disk rather than in executor memory.
+            .config("spark.sql.streaming.stateStore.providerClass",
+                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
             .getOrCreate())
 
 
