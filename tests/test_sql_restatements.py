@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from inmuebla.plans import cleaning, cleaning_sql, crawl, crawl_sql, reports, reports_sql
+from inmuebla.plans import cleaning, cleaning_sql, crawl, crawl_sql, maps, maps_sql, reports, reports_sql
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -23,6 +23,19 @@ CASES = [
     ("search_urls_layout_a", crawl.search_urls_layout_a, crawl_sql.SEARCH_URLS_A_SQL, ["url"]),
     ("search_urls_layout_b", crawl.search_urls_layout_b, crawl_sql.SEARCH_URLS_B_SQL, ["url"]),
     ("uncovered_places", crawl.uncovered_places, crawl_sql.UNCOVERED_PLACES_SQL, ["row_seq"]),
+    ("points_in_municipalities", reports.points_in_municipalities, maps_sql.POINTS_IN_MUNICIPALITIES_SQL,
+     ["source", "row_seq", "zone_id"]),
+    ("locate_neighborhoods", reports.locate_neighborhoods, maps_sql.LOCATE_NEIGHBORHOODS_SQL, ["source", "row_seq"]),
+    ("declared_vs_located_municipality", reports.declared_vs_located_municipality, maps_sql.DECLARED_VS_LOCATED_SQL,
+     ["year", "declared", "located"]),
+    ("municipality_maps", maps.municipality_maps, maps_sql.MUNICIPALITY_MAPS_SQL, ["year", "zone_id"]),
+    ("tract_maps", maps.tract_maps, maps_sql.TRACT_MAPS_SQL, ["year", "zone_id"]),
+    ("neighborhood_maps", maps.neighborhood_maps, maps_sql.NEIGHBORHOOD_MAPS_SQL, ["year", "zone_id"]),
+    ("regular_grid_maps", maps.regular_grid_maps, maps_sql.REGULAR_GRID_MAPS_SQL,
+     ["year", "cell_size", "ix", "iy", "metric"]),
+    ("quantile_breaks", maps.quantile_breaks, maps_sql.QUANTILE_BREAKS_SQL, ["year", "metric", "k"]),
+    ("house_price_m2_grid", maps.house_price_m2_grid, maps_sql.HOUSE_PRICE_M2_GRID_SQL, ["ix", "iy"]),
+    ("make_grid", maps.make_grid, maps_sql.MAKE_GRID_SQL, ["grid_id"]),
 ]
 
 
