@@ -174,3 +174,62 @@ FROM (SELECT *, price / surface_grnd AS v FROM ({VALIDATED_SALES_SQL})) GROUP BY
 """
 
 POINT_LAYER_SQL = f"SELECT source, row_seq, year, type, lng, lat, x, y FROM ({VALIDATED_SALES_SQL})"
+
+
+def steps_sql(mode: str = "V", floor: float = config.SALE_PRICE_FLOOR, tolerance: float = config.TOLERANCE_M) -> str:
+    """Every harmonised row with ``step``, the first cleaning step that removes it, and ``reason``."""
+    return f"""
+WITH h AS (SELECT * FROM ({HARMONIZED_SITES_SQL}) UNION ALL BY NAME SELECT * FROM ({HARMONIZED_LEGACY_SQL})),
+a AS (SELECT *,
+  CASE WHEN NOT coalesce(contains(mode, '{mode}'), false) THEN 1
+       WHEN NOT coalesce(least(surface_grnd, surface_good) > 1, false) THEN 2
+       WHEN NOT ((lat IS NOT NULL OR lng IS NOT NULL) AND price IS NOT NULL AND surface_grnd IS NOT NULL) THEN 3 END AS s
+  FROM h),
+b AS (SELECT * REPLACE (CASE WHEN s IS NULL THEN
+         (CASE WHEN coalesce(contains(currency, 'USD'), false) THEN p1 * {_d(config.USD_RATE)} ELSE p1 END)
+         ELSE price END AS price)
+      FROM (SELECT *, CASE WHEN coalesce(contains(currency, 'U$S'), false) THEN price * {_d(config.USD_RATE)} ELSE price END AS p1 FROM a)),
+c AS (SELECT * EXCLUDE (p1) REPLACE (coalesce(s, CASE WHEN NOT (price >= {_d(floor)}) THEN 5 END) AS s) FROM b),
+d6 AS (SELECT source, row_seq, row_number() OVER (PARTITION BY source, id_offer ORDER BY row_seq) = 1 AS k6
+       FROM c WHERE s IS NULL),
+d7 AS (SELECT source, row_seq, row_number() OVER (PARTITION BY source, desc_good, municipio, surface_grnd, colonia
+                                                  ORDER BY row_seq) = 1 AS k7
+       FROM c JOIN d6 USING (source, row_seq) WHERE k6),
+e AS (SELECT c.* REPLACE (coalesce(s, CASE WHEN NOT k6 THEN 6 WHEN NOT k7 THEN 7
+                                      WHEN NOT coalesce(lat > 18.9 AND lat < 20.1 AND lng > -99.6 AND lng < -98.4, false)
+                                      THEN 8 END) AS s)
+      FROM c LEFT JOIN d6 USING (source, row_seq) LEFT JOIN d7 USING (source, row_seq)),
+f AS (SELECT * REPLACE (coalesce(s, CASE WHEN municipio IS NULL THEN 9 WHEN NOT (surface_grnd < 1e8) THEN 10 END) AS s)
+      FROM e),
+v AS (SELECT source, row_seq FROM ({validated_sql(mode, floor, tolerance)})),
+known AS (SELECT DISTINCT upper(translate(upper(nomgeo), {ACCENTS})) AS name FROM municipalities)
+SELECT source, row_seq,
+  coalesce(s, CASE WHEN v.row_seq IS NULL THEN 11 END)::INTEGER AS step,
+  CASE WHEN s IS NULL AND v.row_seq IS NULL THEN
+    (CASE WHEN upper(municipio) IN (SELECT name FROM known) THEN 'too_far' ELSE 'unknown_municipality' END) END
+    AS reason
+FROM f LEFT JOIN v USING (source, row_seq)
+"""
+
+
+STEPS_SQL = steps_sql()
+
+REJECTED_OFFERS_SQL = f"SELECT source, row_seq, step, reason FROM ({STEPS_SQL}) WHERE step IS NOT NULL"
+
+ATTRITION_SQL = f"""
+SELECT source, n_mode, n_clean, n_mode - n_clean AS removed,
+  CASE WHEN n_mode > 0 THEN (n_mode - n_clean) * 100.0 / n_mode END AS pct_removed, n_final,
+  CASE WHEN n_mode > 0 THEN (n_mode - n_final) * 100.0 / n_mode END AS pct_removed_total
+FROM (SELECT source, count(*) FILTER (WHERE coalesce(step, 99) > 1) AS n_mode,
+        count(*) FILTER (WHERE coalesce(step, 99) > 10) AS n_clean, count(*) FILTER (WHERE step IS NULL) AS n_final
+      FROM ({STEPS_SQL}) GROUP BY source)
+"""
+
+VALIDATION_REPORT_SQL = f"""
+SELECT source, n_input, well_located, too_far, unmatched,
+  CASE WHEN n_input > 0 THEN (too_far + unmatched) * 100.0 / n_input END AS pct_rejected
+FROM (SELECT source, count(*) AS n_input, count(*) FILTER (WHERE step IS NULL) AS well_located,
+        count(*) FILTER (WHERE reason = 'too_far') AS too_far,
+        count(*) FILTER (WHERE reason = 'unknown_municipality') AS unmatched
+      FROM ({STEPS_SQL}) WHERE coalesce(step, 99) > 10 GROUP BY source)
+"""

@@ -191,3 +191,67 @@ SELECT iy * nx + ix + 1 AS grid_id, ix, iy, x0 + ix * 2000.0 AS xmin, y0 + iy *
   x0 + ix * 2000.0 + 2000.0 AS xmax, y0 + iy * 2000.0 + 2000.0 AS ymax
 FROM n, range(0, nx) AS a(ix), range(0, ny) AS b(iy)
 """
+
+
+def _fine_counts(points: str, size: int, cover: int) -> str:
+    s, c = float(size), float(cover)
+    return f"""
+  SELECT p.*, floor((p.x - f.x0) / {s})::BIGINT AS ix, floor((p.y - f.y0) / {s})::BIGINT AS iy
+  FROM ({points}) p, f
+  WHERE floor((p.x - f.x0) / {c}) >= 0 AND floor((p.x - f.x0) / {c}) < ceil((f.x1 - f.x0) / {c})
+    AND floor((p.y - f.y0) / {c}) >= 0 AND floor((p.y - f.y0) / {c}) < ceil((f.y1 - f.y0) / {c})"""
+
+
+ADAPTIVE_GRID_LEAVES_SQL = f"""
+WITH {FRAME_CTE},
+fine AS (SELECT year, ix, iy, count(*) AS n FROM ({_fine_counts(VALIDATED_SALES_SQL, 500, 2000)}) GROUP BY ALL),
+anc AS (SELECT *, sum(n) OVER (PARTITION BY year, ix >> 1, iy >> 1) AS n1,
+               sum(n) OVER (PARTITION BY year, ix >> 2, iy >> 2) AS n2 FROM fine),
+lv AS (SELECT *, CASE WHEN n2 < 20 THEN 2 WHEN n1 < 20 THEN 1 ELSE 0 END AS d FROM anc)
+SELECT year::INTEGER AS year, (500 * (1 << d))::INTEGER AS cell_size, ix >> d AS ix, iy >> d AS iy,
+  sum(n)::BIGINT AS nb_points
+FROM lv GROUP BY ALL
+"""
+
+CHILD_CELLS_SQL = f"""
+WITH {FRAME_CTE},
+s AS (SELECT * FROM ({VALIDATED_SALES_SQL}) WHERE year = 2023),
+child AS (SELECT ix, iy, count(*) AS nb_points FROM ({_fine_counts('SELECT * FROM s', 1000, 1000)}) GROUP BY ALL),
+parent AS (SELECT ix, iy FROM ({_fine_counts('SELECT * FROM s', 2000, 2000)}) GROUP BY ALL HAVING count(*) >= 20)
+SELECT c.ix, c.iy, c.ix >> 1 AS parent_ix, c.iy >> 1 AS parent_iy, c.nb_points
+FROM child c JOIN parent p ON p.ix = c.ix >> 1 AND p.iy = c.iy >> 1
+"""
+
+CROSS_YEAR_GRID_SQL = f"""
+WITH {FRAME_CTE}, {cells_cte('cells', VALIDATED_SALES_SQL, 2000)},
+b AS (SELECT list_transform(quantile_cont(price_m2, {SIXTHS}), lambda q: round_even(q, -2)) AS br
+      FROM cells WHERE year = 2023)
+SELECT year::INTEGER AS year, ix, iy, nb_offers, price_m2,
+  (len(list_filter(br, lambda q: q <= price_m2)) + 1)::INTEGER AS class_id
+FROM cells, b
+"""
+
+CLASS_TRANSITION_SQL = f"""
+WITH c AS ({CROSS_YEAR_GRID_SQL})
+SELECT a.class_id AS class_2015, b.class_id AS class_2023, count(*) AS n_cells
+FROM c a JOIN c b ON a.ix = b.ix AND a.iy = b.iy AND a.year = 2015 AND b.year = 2023
+GROUP BY ALL
+"""
+
+GRID_PRICE_CHANGE_SQL = f"""
+WITH {FRAME_CTE}, {cells_cte('cells', VALIDATED_SALES_SQL, 2000)}
+SELECT a.ix, a.iy, a.nb_offers AS n_2015, b.nb_offers AS n_2023, a.price_m2 AS price_m2_2015,
+  b.price_m2 AS price_m2_2023, b.price_m2 / a.price_m2 AS ratio
+FROM cells a JOIN cells b ON a.ix = b.ix AND a.iy = b.iy AND a.year = 2015 AND b.year = 2023
+"""
+
+CLASS_HISTOGRAM_SQL = f"""
+SELECT year, cell_size, metric, class_id, count(*) AS n_cells FROM ({REGULAR_GRID_MAPS_SQL}) GROUP BY ALL
+"""
+
+MUNICIPALITY_PRICE_CHANGE_SQL = f"""
+WITH m AS ({MUNICIPALITY_MAPS_SQL})
+SELECT a.zone_id, a.name, a.nb_offers AS n_2015, b.nb_offers AS n_2023, a.price_m2 AS price_m2_2015,
+  b.price_m2 AS price_m2_2023, b.price_m2 / a.price_m2 AS ratio
+FROM m a JOIN m b ON a.zone_id = b.zone_id AND a.year = 2015 AND b.year = 2023
+"""

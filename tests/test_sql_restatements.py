@@ -36,11 +36,31 @@ CASES = [
     ("quantile_breaks", maps.quantile_breaks, maps_sql.QUANTILE_BREAKS_SQL, ["year", "metric", "k"]),
     ("house_price_m2_grid", maps.house_price_m2_grid, maps_sql.HOUSE_PRICE_M2_GRID_SQL, ["ix", "iy"]),
     ("make_grid", maps.make_grid, maps_sql.MAKE_GRID_SQL, ["grid_id"]),
+    ("adaptive_grid_leaves", maps.adaptive_grid_leaves, maps_sql.ADAPTIVE_GRID_LEAVES_SQL,
+     ["year", "cell_size", "ix", "iy"]),
+    ("child_cells", maps.child_cells, maps_sql.CHILD_CELLS_SQL, ["ix", "iy"]),
+    ("cross_year_grid_comparison", maps.cross_year_grid_comparison, maps_sql.CROSS_YEAR_GRID_SQL, ["year", "ix", "iy"]),
+    ("class_transition_matrix", maps.class_transition_matrix, maps_sql.CLASS_TRANSITION_SQL,
+     ["class_2015", "class_2023"]),
+    ("grid_price_change", maps.grid_price_change, maps_sql.GRID_PRICE_CHANGE_SQL, ["ix", "iy"]),
+    ("class_histogram", maps.class_histogram, maps_sql.CLASS_HISTOGRAM_SQL, ["year", "cell_size", "metric", "class_id"]),
+    ("municipality_price_change", maps.municipality_price_change, maps_sql.MUNICIPALITY_PRICE_CHANGE_SQL, ["zone_id"]),
+    ("rejected_offers_with_reason", cleaning.rejected_offers, cleaning_sql.REJECTED_OFFERS_SQL, ["source", "row_seq"]),
+    ("attrition_report", cleaning.attrition, cleaning_sql.ATTRITION_SQL, ["source"]),
+    ("validation_report", cleaning.validation_summary, cleaning_sql.VALIDATION_REPORT_SQL, ["source"]),
 ]
 
+DENSE = [c for c in CASES if c[0] in ("adaptive_grid_leaves", "child_cells")]
+
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_matches_sql(spark, data_root, name, job, sql, key, scale):
     d = f"{data_root}/{scale}"
     assert_same(job(spark, d), sql, d, key)
+
+
+@pytest.mark.parametrize("name,job,sql,key", DENSE, ids=[c[0] for c in DENSE])
+def test_dense_grids_match_sql(spark, data_root, name, job, sql, key):
+    d = f"{data_root}/sf0.1"
+    assert_same(job(spark, d), sql, d, key)
