@@ -255,3 +255,99 @@ SELECT a.zone_id, a.name, a.nb_offers AS n_2015, b.nb_offers AS n_2023, a.price_
   b.price_m2 AS price_m2_2023, b.price_m2 / a.price_m2 AS ratio
 FROM m a JOIN m b ON a.zone_id = b.zone_id AND a.year = 2015 AND b.year = 2023
 """
+
+
+CLEAN_VALIDATE_NEIGHBORHOODS_SQL = f"""
+WITH {layer_ctes('COL')},
+c AS ({cleaned_sql('V', config.SALE_PRICE_FLOOR)}),
+par AS (SELECT CAST(col_id AS VARCHAR) AS zone_id, upper(translate(upper(mun_name), {ACCENTS})) AS parent
+        FROM neighborhoods),
+pe AS (SELECT c.source, c.row_seq, c.x AS px, c.y AS py, e.*
+       FROM c JOIN zb ON c.colonia = zb.name JOIN par ON par.zone_id = zb.zone_id AND par.parent = c.municipio
+       JOIN ze e ON e.zone_id = zb.zone_id),
+near_part AS (
+  SELECT source, row_seq, zone_id, p_i,
+    sum(CASE WHEN ((y1 > py) <> (y2 > py)) AND px < (x2 - x1) * (py - y1) / (y2 - y1) + x1 THEN 1 ELSE 0 END) % 2 = 1 AS inside,
+    min(sqrt(pow(px - (x1 + t * (x2 - x1)), 2) + pow(py - (y1 + t * (y2 - y1)), 2))) AS dist
+  FROM (SELECT *, greatest(0.0, least(1.0, ((px - x1) * (x2 - x1) + (py - y1) * (y2 - y1))
+                  / ((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) AS t FROM pe)
+  GROUP BY ALL),
+ok AS (SELECT source, row_seq FROM near_part GROUP BY source, row_seq
+       HAVING bool_or(inside) OR min(dist) <= {_d(config.TOLERANCE_M)}),
+kept AS (SELECT c.* FROM c JOIN ok USING (source, row_seq)),
+{hits_cte('SELECT * FROM kept')}
+SELECT k.source, k.row_seq, k.year, k.municipio, k.colonia, k.price, k.surface_grnd, k.x, k.y,
+  coalesce(list(zb.name ORDER BY zb.name) FILTER (WHERE zb.name IS NOT NULL), []) AS col_reel
+FROM kept k LEFT JOIN hits h USING (source, row_seq) LEFT JOIN zb USING (zone_id)
+GROUP BY k.source, k.row_seq, k.year, k.municipio, k.colonia, k.price, k.surface_grnd, k.x, k.y
+"""
+
+NEIGHBORHOOD_MISMATCH_SQL = f"""
+WITH {layer_ctes('COL')}, {hits_cte(VALIDATED_SALES_SQL)},
+s AS ({VALIDATED_SALES_SQL}),
+m AS (SELECT s.source, s.row_seq, bool_or(coalesce(upper(translate(upper(zb.name), {ACCENTS})) = s.colonia, false)) AS hit
+      FROM s LEFT JOIN hits h USING (source, row_seq) LEFT JOIN zb USING (zone_id) GROUP BY s.source, s.row_seq)
+SELECT year, mun_reel, count(*) AS n, count(*) FILTER (WHERE colonia IS NULL) AS n_no_colonia,
+  count(*) FILTER (WHERE hit) AS n_match,
+  CASE WHEN count(*) - count(*) FILTER (WHERE colonia IS NULL) > 0
+       THEN count(*) FILTER (WHERE hit) / (count(*) - count(*) FILTER (WHERE colonia IS NULL)) END AS share_match
+FROM s JOIN m USING (source, row_seq) GROUP BY year, mun_reel
+"""
+
+TRANSECT_SQL = f"""
+WITH {layer_ctes('MUN')},
+mid AS (SELECT (min(xmin) + max(xmax)) / 2.0 AS mx FROM zb),
+strip AS (SELECT name FROM zb, mid WHERE xmin <= mx AND xmax >= mx)
+SELECT source, row_seq, municipio, price, surface_grnd, x, y FROM ({VALIDATED_SALES_SQL})
+WHERE municipio IN (SELECT name FROM strip)
+"""
+
+CLASS_LEGEND_SQL = f"""
+WITH d AS (SELECT DISTINCT class_id, class_label FROM ({HOUSE_PRICE_M2_GRID_SQL}))
+SELECT class_id, class_label, dense_rank() OVER (ORDER BY class_id)::INTEGER AS legend_order,
+  (SELECT count(DISTINCT class_id) FROM d)::INTEGER AS n_classes, class_id = 0 AS masked
+FROM d
+"""
+
+GRADIENT_STOPS_SQL = f"""
+WITH v AS (SELECT DISTINCT price_m2 FROM ({HOUSE_PRICE_M2_GRID_SQL}) WHERE price_m2 IS NOT NULL),
+m AS (SELECT row_number() OVER (ORDER BY price_m2) AS k, (price_m2 + lead(price_m2) OVER (ORDER BY price_m2)) / 2.0 AS midpoint
+      FROM v),
+mm AS (SELECT * FROM m WHERE midpoint IS NOT NULL)
+SELECT k::INTEGER AS k, midpoint,
+  CASE WHEN (SELECT count(*) FROM mm) > 1
+       THEN (midpoint - (SELECT min(midpoint) FROM mm)) / ((SELECT max(midpoint) FROM mm) - (SELECT min(midpoint) FROM mm)) END
+    AS stop
+FROM mm
+"""
+
+ADAPTIVE_CELLS_CTE = f"""
+fine AS (
+  SELECT year, ix, iy, count(*) AS n, sum(price) AS sp, sum(surface_grnd) AS ss,
+    count(*) FILTER (WHERE type = '{config.TYPE_LAND}') AS nt, count(*) FILTER (WHERE type = '{config.TYPE_FLAT}') AS nd,
+    count(*) FILTER (WHERE type = '{config.TYPE_HOUSE}') AS nc
+  FROM ({_fine_counts(VALIDATED_SALES_SQL, 500, 2000)}) GROUP BY ALL),
+anc AS (SELECT *, sum(n) OVER (PARTITION BY year, ix >> 1, iy >> 1) AS n1,
+               sum(n) OVER (PARTITION BY year, ix >> 2, iy >> 2) AS n2 FROM fine),
+lv AS (SELECT *, CASE WHEN n2 < 20 THEN 2 WHEN n1 < 20 THEN 1 ELSE 0 END AS d FROM anc),
+leaf AS (SELECT year, 500 * (1 << d) AS cell_size, ix >> d AS ix, iy >> d AS iy, sum(n) AS nb_offers,
+           sum(sp) AS sp, sum(ss) AS ss, sum(nt) AS nt, sum(nd) AS nd, sum(nc) AS nc FROM lv GROUP BY ALL),
+cells AS (SELECT year, cell_size, ix, iy, nb_offers, sp / nb_offers AS avg_price, ss / nb_offers AS avg_surf,
+            (sp / nb_offers) / (ss / nb_offers) AS price_m2, nb_offers * 1e6 / (cell_size::DOUBLE * cell_size::DOUBLE) AS offers_km2,
+            nt / nb_offers AS part_ter, nd / nb_offers AS part_dep, nc / nb_offers AS part_cas FROM leaf)"""
+
+ADAPTIVE_GRID_MAPS_SQL = f"""
+WITH {FRAME_CTE}, {ADAPTIVE_CELLS_CTE},
+long AS ({LONG}),
+b AS (SELECT year, metric, quantile_cont(value, {SIXTHS}) AS br FROM long GROUP BY ALL)
+SELECT year::INTEGER AS year, cell_size::INTEGER AS cell_size, ix, iy, nb_offers, metric, value,
+  (len(list_filter(list_transform(br, lambda q: round_even(q, {ROUND_DIGITS})), lambda q: q <= value)) + 1)::INTEGER AS class_id
+FROM long JOIN b USING (year, metric)
+"""
+
+TOP_DENSE_CELLS_SQL = f"""
+WITH {FRAME_CTE}, {ADAPTIVE_CELLS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY offers_km2 DESC, cell_size, ix, iy) AS rank FROM cells)
+SELECT year::INTEGER AS year, rank::INTEGER AS rank, cell_size::INTEGER AS cell_size, ix, iy, offers_km2, nb_offers
+FROM r WHERE rank <= 10
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from inmuebla.plans.cleaning_sql import HARMONIZED_SITES_SQL
+from inmuebla import config
+from inmuebla.plans.cleaning_sql import (ACCENTS, HARMONIZED_SITES_SQL, VALIDATED_RENTALS_SQL, VALIDATED_SALES_SQL,
+                                         cleaned_sql)
 
 NAMES_BY_MUNICIPALITY_SQL = """
 SELECT mun_name, list_sort(list(sett_name)) AS names, count(*)::INTEGER AS n_names,
@@ -24,3 +26,30 @@ FROM ({HARMONIZED_SITES_SQL})
 WHERE desc_good IS NOT NULL AND municipio IS NOT NULL AND surface_grnd IS NOT NULL
 GROUP BY desc_good, municipio, surface_grnd HAVING count(DISTINCT source) >= 2
 """
+
+
+PRICE_M2_BY_MUNICIPALITY_TYPE_SQL = f"""
+SELECT year, mun_reel, type, count(*) AS n, avg(price) AS avg_price, avg(surface_grnd) AS avg_surf,
+  avg(price) / avg(surface_grnd) AS price_m2, quantile_cont(price / surface_grnd, 0.5) AS median_offer_m2
+FROM ({VALIDATED_SALES_SQL}) GROUP BY year, mun_reel, type
+"""
+
+GROSS_RENTAL_YIELD_SQL = f"""
+WITH r AS (SELECT mun_reel, count(*) AS n_rent, quantile_cont(price / surface_grnd, 0.5) AS rent_m2
+           FROM ({VALIDATED_RENTALS_SQL}) WHERE year = 2023 GROUP BY mun_reel),
+s AS (SELECT mun_reel, count(*) AS n_sale, quantile_cont(price / surface_grnd, 0.5) AS sale_m2
+      FROM ({VALIDATED_SALES_SQL}) WHERE year = 2023 GROUP BY mun_reel)
+SELECT mun_reel, n_rent, n_sale, rent_m2, sale_m2, rent_m2 * 12.0 / sale_m2 AS gross_yield FROM r JOIN s USING (mun_reel)
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH v AS (SELECT *, price / surface_grnd AS v FROM ({VALIDATED_SALES_SQL})),
+g AS (SELECT year, mun_reel, quantile_cont(v, 0.1) AS d1, quantile_cont(v, 0.9) AS d9 FROM v
+      GROUP BY year, mun_reel HAVING count(*) >= 10)
+SELECT source, row_seq, year, mun_reel, v, d1, d9, CASE WHEN v < d1 THEN 'low' ELSE 'high' END AS side
+FROM v JOIN g USING (year, mun_reel) WHERE v < d1 OR v > d9
+"""
+
+NUMBER_ROWS_SQL = f"""
+SELECT source, row_seq, row_number() OVER (ORDER BY source, row_seq) AS row_id FROM ({VALIDATED_SALES_SQL})
+"""

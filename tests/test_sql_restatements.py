@@ -48,9 +48,25 @@ CASES = [
     ("rejected_offers_with_reason", cleaning.rejected_offers, cleaning_sql.REJECTED_OFFERS_SQL, ["source", "row_seq"]),
     ("attrition_report", cleaning.attrition, cleaning_sql.ATTRITION_SQL, ["source"]),
     ("validation_report", cleaning.validation_summary, cleaning_sql.VALIDATION_REPORT_SQL, ["source"]),
+    ("price_m2_by_municipality_type", reports.price_m2_by_municipality_type,
+     reports_sql.PRICE_M2_BY_MUNICIPALITY_TYPE_SQL, ["year", "mun_reel", "type"]),
+    ("gross_rental_yield_by_municipality", reports.gross_rental_yield_by_municipality,
+     reports_sql.GROSS_RENTAL_YIELD_SQL, ["mun_reel"]),
+    ("price_outliers_by_municipality", reports.price_outliers_by_municipality, reports_sql.PRICE_OUTLIERS_SQL,
+     ["source", "row_seq"]),
+    ("number_rows", reports.number_rows, reports_sql.NUMBER_ROWS_SQL, ["source", "row_seq"]),
+    ("clean_validate_neighborhoods", reports.clean_validate_neighborhoods, maps_sql.CLEAN_VALIDATE_NEIGHBORHOODS_SQL,
+     ["source", "row_seq"]),
+    ("neighborhood_mismatch_report", reports.neighborhood_mismatch_report, maps_sql.NEIGHBORHOOD_MISMATCH_SQL,
+     ["year", "mun_reel"]),
+    ("transect_listings", reports.transect_listings, maps_sql.TRANSECT_SQL, ["source", "row_seq"]),
+    ("class_legend", maps.class_legend, maps_sql.CLASS_LEGEND_SQL, ["class_id"]),
+    ("gradient_stops", maps.gradient_stops, maps_sql.GRADIENT_STOPS_SQL, ["k"]),
+    ("adaptive_grid_maps", maps.adaptive_grid_maps, maps_sql.ADAPTIVE_GRID_MAPS_SQL, ["year", "cell_size", "ix", "iy", "metric"]),
+    ("top_dense_cells", maps.top_dense_cells, maps_sql.TOP_DENSE_CELLS_SQL, ["year", "rank"]),
 ]
 
-DENSE = [c for c in CASES if c[0] in ("adaptive_grid_leaves", "child_cells")]
+DENSE = [c for c in CASES if c[0] in ("adaptive_grid_leaves", "child_cells", "adaptive_grid_maps", "top_dense_cells")]
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
