@@ -351,3 +351,19 @@ r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY offers_km2 DESC, c
 SELECT year::INTEGER AS year, rank::INTEGER AS rank, cell_size::INTEGER AS cell_size, ix, iy, offers_km2, nb_offers
 FROM r WHERE rank <= 10
 """
+
+
+def _prepared_layer(layer: str) -> str:
+    table, key, name = LAYERS[layer]
+    parent = f"upper(translate(upper(mun_name), {ACCENTS}))" if layer == "COL" else "NULL::VARCHAR"
+    vx, vy = _project("v.x", "v.y")
+    poly = ("list_transform(polygons, lambda part: list_transform(part, lambda ring: list_transform(ring, "
+            f"lambda v: {{'x': {vx}, 'y': {vy}}})))")
+    return f"""
+SELECT '{layer}' AS layer, zone_id, name, parent_name, za.area_m2, zb.xmin, zb.ymin, zb.xmax, zb.ymax, polygons
+FROM (SELECT {key} AS zone_id, {parent} AS parent_name, {poly} AS polygons FROM {table}) t
+JOIN (WITH {layer_ctes(layer)} SELECT zb.*, za.area_m2 FROM zb JOIN za USING (zone_id)) zb USING (zone_id)
+JOIN (WITH {layer_ctes(layer)} SELECT * FROM za) za USING (zone_id)"""
+
+
+PREPARE_ZONE_LAYERS_SQL = " UNION ALL ".join(_prepared_layer(layer) for layer in ("MUN", "COL", "TRACT"))

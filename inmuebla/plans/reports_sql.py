@@ -53,3 +53,29 @@ FROM v JOIN g USING (year, mun_reel) WHERE v < d1 OR v > d9
 NUMBER_ROWS_SQL = f"""
 SELECT source, row_seq, row_number() OVER (ORDER BY source, row_seq) AS row_id FROM ({VALIDATED_SALES_SQL})
 """
+
+
+def _profile_column(c: str) -> str:
+    strings = {"id_offer", "adress", "type", "currency", "nb_room", "nb_bathroom", "colonia", "municipio", "estado",
+               "desc_good", "url", "mode"}
+    blank = f"count(*) FILTER (WHERE trim({c}) = '')" if c in strings else "0"
+    if c == "price":
+        sentinel = "count(*) FILTER (WHERE price < 100)"
+    elif c in ("surface_grnd", "surface_good"):
+        sentinel = f"count(*) FILTER (WHERE {c} = 0 OR {c} = 1 OR {c} >= 1e8)"
+    elif c in ("lat", "lng"):
+        sentinel = f"count(*) FILTER (WHERE {c} = 0)"
+    else:
+        sentinel = "0"
+    unreadable = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '[0-9]'))"
+                  if c in ("nb_room", "nb_bathroom") else "0")
+    return (f"SELECT source, '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+            f"({blank})::BIGINT AS n_blank, ({sentinel})::BIGINT AS n_sentinel, ({unreadable})::BIGINT AS n_unreadable "
+            f"FROM d GROUP BY source")
+
+
+_PROFILED = ["fetched_at", "id_offer", "adress", "type", "price", "currency", "surface_grnd", "surface_good",
+             "nb_room", "nb_bathroom", "lat", "lng", "colonia", "municipio", "estado", "desc_good", "url", "mode"]
+
+LISTING_QUALITY_PROFILE_SQL = ("WITH d AS (SELECT DISTINCT ON (row_seq) * FROM raw_listings ORDER BY row_seq) "
+                               + " UNION ALL ".join(_profile_column(c) for c in _PROFILED))

@@ -64,6 +64,9 @@ CASES = [
     ("gradient_stops", maps.gradient_stops, maps_sql.GRADIENT_STOPS_SQL, ["k"]),
     ("adaptive_grid_maps", maps.adaptive_grid_maps, maps_sql.ADAPTIVE_GRID_MAPS_SQL, ["year", "cell_size", "ix", "iy", "metric"]),
     ("top_dense_cells", maps.top_dense_cells, maps_sql.TOP_DENSE_CELLS_SQL, ["year", "rank"]),
+    ("listing_quality_profile", reports.listing_quality_profile, reports_sql.LISTING_QUALITY_PROFILE_SQL,
+     ["source", "column_name"]),
+    ("prepare_zone_layers", cleaning.zone_layers, maps_sql.PREPARE_ZONE_LAYERS_SQL, ["layer", "zone_id"]),
 ]
 
 DENSE = [c for c in CASES if c[0] in ("adaptive_grid_leaves", "child_cells", "adaptive_grid_maps", "top_dense_cells")]
