@@ -101,7 +101,11 @@ def rejected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: rows after the mode filter, after step 10 and after step 11, with percentages."""
-    s = cleaning_steps(spark, data_dir)
+    return attrition_from_steps(cleaning_steps(spark, data_dir))
+
+
+def attrition_from_steps(s: DataFrame) -> DataFrame:
+    """The attrition counts of a table of cleaning steps (see :func:`cleaning_steps`)."""
     agg = s.groupBy("source").agg(
         F.count_if(F.coalesce(F.col("step"), F.lit(99)) > 1).alias("n_mode"),
         F.count_if(F.coalesce(F.col("step"), F.lit(99)) > 10).alias("n_clean"),
@@ -115,7 +119,12 @@ def attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: cleaned offers well located, too far from their declared municipality, or unknown."""
-    s = cleaning_steps(spark, data_dir).where(F.coalesce(F.col("step"), F.lit(99)) > 10)
+    return validation_from_steps(cleaning_steps(spark, data_dir))
+
+
+def validation_from_steps(steps: DataFrame) -> DataFrame:
+    """The location-check counts of a table of cleaning steps (see :func:`cleaning_steps`)."""
+    s = steps.where(F.coalesce(F.col("step"), F.lit(99)) > 10)
     agg = s.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_input"),
         F.count_if(F.col("step").isNull()).alias("well_located"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inmuebla.operators import cleaning, grids
 from inmuebla.plans import cleaning as plans
-from inmuebla.plans import crawl, maps
+from inmuebla.plans import crawl, maps, reports
 from inmuebla.session import run_folder
 from inmuebla.sources import sinks, tables
 
@@ -30,6 +30,10 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
         written.append((name, path))
         return spark.read.parquet(path)
 
+    save("search_urls_a", crawl.search_urls_layout_a(spark, data_dir))
+    save("search_urls_b", crawl.search_urls_layout_b(spark, data_dir))
+    save("offer_links", crawl.discover_offer_links(spark, data_dir), ("source",))
+    save("pending_offer_urls", crawl.resume_offer_collection(spark, data_dir))
     save("extracted_offers", crawl.all_offers(spark, data_dir), ("source",))
     sites = save("harmonized_listings", plans.harmonized_sites(spark, data_dir), ("source",))
     legacy = save("harmonized_legacy", plans.harmonized_legacy(spark, data_dir))
@@ -39,11 +43,19 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
 
     steps = save("cleaning_steps", cleaning.cleaning_steps(listings, mun, cleaning.SALES))
     save("rejected_offers", steps.where(F.col("step").isNotNull()).select("source", "row_seq", "step", "reason"))
+    save("attrition_report", plans.attrition_from_steps(steps))
+    save("validation_report", plans.validation_from_steps(steps))
     sales = save("validated_sales", steps.where(F.col("step").isNull()).select(*plans.SALE_COLUMNS)
                  .withColumn("mode", F.lit("Venta")), ("source", "mode"))
     rentals = cleaning.clean_validate(listings, mun, cleaning.RENTALS).select(
         "source", "row_seq", "year", "type", "price", "surface_grnd", "x", "y", "municipio", "mun_reel")
     save("validated_rentals", rentals.withColumn("mode", F.lit("Renta")), ("source", "mode"))
+    points_csv = sinks.write_csv(sales.select("source", "mode", "row_seq", "id_offer", "type", "price", "surface_grnd",
+                                              "municipio", "colonia", F.col("x").alias("X"), F.col("y").alias("Y")),
+                                 f"{out}/validated_points_csv", ("source", "mode"))
+    written.append(("validated_points_csv", points_csv))
+    save("validated_neighborhood_points", reports.clean_validate_neighborhoods(spark, data_dir)
+         .withColumn("mode", F.lit("Venta")), ("source", "mode"))
 
     frame = grids.grid_frame(mun)
     regular = maps.regular_cells(sales, frame, (2000, 1000))
@@ -67,6 +79,12 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
                                       ["year", "zone_id", "name", "nb_offers", "price_m2", "class_id"])
     written.append(("municipality_map_geojson", choro))
 
-    counts = [(name, path, spark.read.text(path).count() if name.endswith("geojson") else spark.read.parquet(path).count())
-              for name, path in written]
+    def rows(name: str, path: str) -> int:
+        if name.endswith("geojson"):
+            return spark.read.text(path).count()
+        if name.endswith("csv"):
+            return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+        return spark.read.parquet(path).count()
+
+    counts = [(name, path, rows(name, path)) for name, path in written]
     return spark.createDataFrame(counts, "output string, path string, rows bigint")
