@@ -51,11 +51,14 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
     otherwise it is joined by a shuffle.
     """
     group_cols = list(group_cols)
-    keys = group_cols + list(order_cols)
+    # A unique tie-breaker ends the range key, so rows sharing one (group, value) still spread
+    # over several partitions; ties take consecutive positions in no set order anyway.
+    keys = group_cols + list(order_cols) + ["_tie"]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input is read three times (range sampling, the ranged pass, the per-partition
-    # counts); a checkpoint computes it once and keeps retries from recomputing its lineage.
-    df = cut_lineage(df)
+    # counts); a checkpoint computes it once (tie-breakers included, so every read sees the
+    # same ones) and keeps retries from recomputing its lineage.
+    df = cut_lineage(df.withColumn("_tie", F.monotonically_increasing_id()))
     ranged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
@@ -76,7 +79,7 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
         cond = cond & ranged[c].eqNullSafe(stats[f"_s_{c}"])
     out = ranged.join(F.broadcast(stats) if few_groups else stats, cond, "inner").withColumn(
         pos_col, F.col("_before") + (F.col("_mid") - F.col("_first")) + F.lit(1))
-    drop = ["_pid", "_mid", "_spid", "_cnt", "_first", "_before"] + [f"_s_{c}" for c in group_cols]
+    drop = ["_pid", "_mid", "_spid", "_cnt", "_first", "_before", "_tie"] + [f"_s_{c}" for c in group_cols]
     return out.drop(*drop)
 
 

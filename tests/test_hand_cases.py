@@ -238,3 +238,13 @@ def test_file_positions_across_files(spark, scratch):
     assert [r.pos for r in order] == list(range(1, 301))
     unknown = ranking.with_file_positions(df, "pos").collect()
     assert sorted(r.pos for r in unknown) == list(range(1, 301))
+
+
+def test_positions_spread_a_repeated_value(spark):
+    # One group where every row has the same value: positions stay dense and the ranged
+    # partitions still share the rows.
+    df = spark.range(0, 4000).select(F.lit("g").alias("g"), F.lit(1.0).alias("v"))
+    pos = ranking.with_positions(df, ["v"], ["g"], pos_col="p", num_partitions=8)
+    assert sorted(r.p for r in pos.collect()) == list(range(1, 4001))
+    sizes = pos.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1
