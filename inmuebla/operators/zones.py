@@ -105,22 +105,32 @@ def near_declared(points: DataFrame, named: DataFrame, on: list[tuple[str, str]]
 # Containment: points join zones through tiles.
 # ---------------------------------------------------------------------------------------------
 
-def zone_tiles(zones: DataFrame, tile: float, eps: float = config.TOUCH_EPS_M) -> DataFrame:
-    """One row per (zone, tile) for the tiles its bounding box (grown by ``eps``) overlaps."""
-    z = with_edges(zones)
-    tx0 = F.floor((F.col("xmin") - eps) / tile)
-    tx1 = F.floor((F.col("xmax") + eps) / tile)
-    ty0 = F.floor((F.col("ymin") - eps) / tile)
-    ty1 = F.floor((F.col("ymax") + eps) / tile)
-    return (z.withColumn("tx", F.explode(F.sequence(tx0, tx1)))
-            .withColumn("ty", F.explode(F.sequence(ty0, ty1))))
+def tile_size(zones: DataFrame, tile: float | None = None) -> DataFrame:
+    """One row ``_tile``: the tile side in metres for joining points to ``zones``.
+
+    By default a tile is about as wide as a typical zone (the median bounding-box side, at
+    least 100 m), computed inside the plan so no value travels through the driver.
+    """
+    if tile is not None:
+        return zones.sparkSession.range(1).select(F.lit(float(tile)).alias("_tile"))
+    side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    return zones.agg(F.greatest(F.coalesce(F.percentile_approx(side, 0.5, 1000), F.lit(1000.0)),
+                                F.lit(100.0)).alias("_tile"))
 
 
-def default_tile(zones: DataFrame) -> float:
-    """A tile about as wide as a typical zone: the median bounding-box side, at least 100 m."""
-    side = zones.select(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")).alias("s"))
-    med = side.agg(F.percentile_approx("s", 0.5, 1000)).first()[0]
-    return max(float(med or 1000.0), 100.0)
+def zone_tiles(zones: DataFrame, tiles: DataFrame, eps: float = config.TOUCH_EPS_M) -> DataFrame:
+    """One row per (zone, tile) for the tiles its bounding box (grown by ``eps``) overlaps.
+
+    ``tiles`` is the one-row table of :func:`tile_size`.
+    """
+    z = with_edges(zones).crossJoin(F.broadcast(tiles))
+    t = F.col("_tile")
+    tx0 = F.floor((F.col("xmin") - eps) / t)
+    tx1 = F.floor((F.col("xmax") + eps) / t)
+    ty0 = F.floor((F.col("ymin") - eps) / t)
+    ty1 = F.floor((F.col("ymax") + eps) / t)
+    return (z.withColumn("tx", F.explode(F.sequence(tx0, tx1)))
+            .withColumn("ty", F.explode(F.sequence(ty0, ty1))))
 
 
 def points_in_zones(points: DataFrame, zones: DataFrame, tile: float | None = None,
@@ -133,14 +143,17 @@ def points_in_zones(points: DataFrame, zones: DataFrame, tile: float | None = No
     zone keeps one row with null ``zone_id`` and ``zone_name``; the geometric test sits in the
     join condition, so this is still a single equi-join.
     """
-    tile = tile or default_tile(zones)
+    size = tile_size(zones, tile)
     tiles = broadcast_if_small(
-        zone_tiles(zones, tile, eps).select(F.col("tx").alias("_tx"), F.col("ty").alias("_ty"),
+        zone_tiles(zones, size, eps).select(F.col("tx").alias("_tx"), F.col("ty").alias("_ty"),
                                             F.col("zone_id").alias("_zone_id"), F.col("name").alias("_zone_name"),
                                             F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
                                             F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
                                             F.col("edges").alias("_edges")))
-    pts = points.withColumn("_ptx", F.floor(F.col("x") / tile)).withColumn("_pty", F.floor(F.col("y") / tile))
+    pts = (points.crossJoin(F.broadcast(size))
+           .withColumn("_ptx", F.floor(F.col("x") / F.col("_tile")))
+           .withColumn("_pty", F.floor(F.col("y") / F.col("_tile")))
+           .drop("_tile"))
     x, y = pts["x"], pts["y"]
     hit = ((x >= F.col("_xmin") - eps) & (x <= F.col("_xmax") + eps)
            & (y >= F.col("_ymin") - eps) & (y <= F.col("_ymax") + eps)
