@@ -158,12 +158,19 @@ def locate_declared_municipality(cleaned: DataFrame, mun_zones: DataFrame, r: Cl
     return checked.withColumn("known", F.col("dist_ok").isNotNull())
 
 
-def validate_municipality(cleaned: DataFrame, mun_zones: DataFrame, r: CleaningRules = SALES) -> DataFrame:
-    """Step 11: keep points near their declared municipality; ``mun_reel`` is the matched name."""
-    return (locate_declared_municipality(cleaned, mun_zones, r)
-            .where(F.col("dist_ok"))
-            .withColumn("mun_reel", F.col("municipio"))
-            .drop("dist_ok", "known"))
+def validate_municipality(cleaned: DataFrame, mun_zones: DataFrame, r: CleaningRules = SALES,
+                          keep_false: bool = False) -> DataFrame:
+    """Step 11: keep points near their declared municipality; ``mun_reel`` is the matched name.
+
+    With ``keep_false`` the points too far from it stay too, flagged by ``test_sit = false``
+    (and ``mun_reel`` null). Points declaring a name the layer lacks drop either way.
+    """
+    checked = locate_declared_municipality(cleaned, mun_zones, r)
+    if keep_false:
+        return (checked.withColumn("test_sit", F.col("dist_ok"))
+                .withColumn("mun_reel", F.when(F.col("dist_ok"), F.col("municipio")))
+                .drop("dist_ok", "known"))
+    return checked.where(F.col("dist_ok")).withColumn("mun_reel", F.col("municipio")).drop("dist_ok", "known")
 
 
 def clean_validate(listings: DataFrame, mun_zones: DataFrame, r: CleaningRules = SALES) -> DataFrame:

@@ -117,3 +117,24 @@ def quantile_columns(df: DataFrame, group_cols: Sequence[str], value_col: str,
     long = exact_quantiles(df, group_cols, value_col, [named_probs[n] for n in names], few_groups=few_groups)
     return long.groupBy(*group_cols).agg(*[
         F.max(F.when(F.col("k") == i, F.col("q"))).alias(name) for i, name in enumerate(names)])
+
+
+# Levels of the summary quantiles: quartiles and first and ninth deciles.
+SUMMARY_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75, "d1": 0.1, "d9": 0.9}
+
+
+def summarize(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), few_groups: bool = True) -> DataFrame:
+    """Twelve statistics of ``value_col`` per group: n, mean, sample sd and variance, max, min,
+    quartiles, first and ninth deciles, and the two ranges between them (exact quantiles).
+
+    Nulls are ignored; sd and var are null for a single value.
+    """
+    group_cols = list(group_cols)
+    v = df.select(*group_cols, F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    moments = v.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
+        F.var_samp("v").alias("var"), F.max("v").alias("max"), F.min("v").alias("min"))
+    q = quantile_columns(v, group_cols, "v", SUMMARY_LEVELS, few_groups=few_groups)
+    out = moments.join(q, group_cols, "left") if group_cols else moments.crossJoin(q)
+    return out.select(*group_cols, "n", "mean", "sd", "var", "max", "min", "q1", "median", "q3", "d1", "d9",
+                      (F.col("q3") - F.col("q1")).alias("iqr"), (F.col("d9") - F.col("d1")).alias("idr"))

@@ -20,7 +20,7 @@ from inmuebla.operators.components import connected_components
 from inmuebla.plans import cleaning as plans
 from inmuebla.sources import tables
 
-SUMMARY_LEVELS = {"q1": 0.25, "median": 0.5, "q3": 0.75, "d1": 0.1, "d9": 0.9}
+SUMMARY_LEVELS = ranking.SUMMARY_LEVELS
 
 
 def offer_m2(df: DataFrame) -> DataFrame:
@@ -153,8 +153,8 @@ def point_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve statistics of per-offer price per m² per (year, source), with exact quantiles."""
-    v = offer_m2(plans.validated_sales(spark, data_dir)).where(F.col("v").isNotNull())
-    return _summary(v, ["year", "source"], ranking.quantile_columns(v, ["year", "source"], "v", SUMMARY_LEVELS))
+    v = offer_m2(plans.validated_sales(spark, data_dir))
+    return ranking.summarize(v, "v", ["year", "source"]).withColumn("year", F.col("year").cast("int"))
 
 
 def _summary(v: DataFrame, keys: list[str], quantiles: DataFrame) -> DataFrame:

@@ -248,3 +248,22 @@ def test_positions_spread_a_repeated_value(spark):
     assert sorted(r.p for r in pos.collect()) == list(range(1, 4001))
     sizes = pos.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1
+
+
+def test_summary_of_hand_values(spark):
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 10)] + [(None,)], "v double")
+    r = ranking.summarize(df, "v").collect()[0]
+    assert (r.n, r.mean, r.var, r.max, r.min, r.q1, r.median, r.q3) == (5, 4.0, 12.5, 10.0, 1.0, 2.0, 3.0, 4.0)
+    assert r.d1 == pytest.approx(1.4) and r.d9 == pytest.approx(7.6) and r.iqr == 2.0 and r.idr == pytest.approx(6.2)
+
+
+def test_keep_false_flags_far_points(spark):
+    df = _clean_input(spark, [{"lat": 19.4, "lng": -99.1}, {"lat": 19.9, "lng": -98.5}, {"municipio": "NOWHERE"}])
+    cleaned = cleaning.clean_listings(df)
+    mun = spark.createDataFrame([("X", [[[{"x": float(x), "y": float(y)} for x, y in
+                                          ((-99.2, 19.3), (-99.0, 19.3), (-99.0, 19.5), (-99.2, 19.5), (-99.2, 19.3))]]])],
+                                "name string, polygons array<array<array<struct<x:double,y:double>>>>")
+    mun = zones.prepare_municipalities(mun.withColumnRenamed("name", "nomgeo").withColumn("cvegeo", F.lit("1")))
+    got = {r.row_seq: (r.test_sit, r.mun_reel) for r in cleaning.validate_municipality(cleaned, mun, keep_false=True).collect()}
+    assert got == {1: (True, "X"), 2: (False, None)}
+    assert [r.row_seq for r in cleaning.validate_municipality(cleaned, mun).collect()] == [1]
