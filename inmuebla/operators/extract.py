@@ -162,7 +162,7 @@ def offer_pages(pages: DataFrame, source: str | None = None) -> DataFrame:
     return latest_per(ok, "url")
 
 
-def parse_layout_a(raw: DataFrame) -> DataFrame:
+def parse_layout_a(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Layout-A field texts to the collector's columns."""
     parts = F.split(F.col("address"), ", ")
     n = F.size(parts)
@@ -173,7 +173,7 @@ def parse_layout_a(raw: DataFrame) -> DataFrame:
     center = F.nullif(F.regexp_extract(F.col("map_src"), r"[?&]center=([^&]*)", 1), F.lit(""))
     pair = F.split(center, "%2C")
     return raw.select(
-        "url", "page_id",
+        "url", "page_id", *extra,
         F.nullif(F.regexp_replace(F.col("seller"), r"[^0-9.\-]", ""), F.lit("")).alias("id_offer"),
         F.col("address").alias("adress"),
         F.col("subtitle").alias("type"),
@@ -198,14 +198,14 @@ def _last_feature(key: str, value: Column) -> Column:
     return F.try_element_at(F.transform(hits, lambda p: p["v"]), F.lit(-1))
 
 
-def parse_layout_b(raw: DataFrame) -> DataFrame:
+def parse_layout_b(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Layout-B field texts to the collector's columns, pivoting icon features."""
     heading = F.col("heading")
     leading_number = f"^\\s*({NUMBER})"
     leading_int = r"^\s*(-?[0-9]+)"
     markers = F.col("map_src")
     return raw.select(
-        "url", "page_id",
+        "url", "page_id", *extra,
         F.nullif(F.regexp_extract(F.col("url"), r"-([0-9]+)\.html", 1), F.lit("")).alias("id_offer"),
         F.col("address").alias("adress"),
         F.when(heading.contains(" · "), F.substring_index(heading, " · ", 1)).alias("type"),
@@ -243,13 +243,13 @@ def c_center_line(html: Column) -> Column:
     return F.try_element_at(F.regexp_extract_all(html, F.lit(C_CENTER_LINE), 1), F.lit(-1))
 
 
-def parse_layout_c(raw: DataFrame) -> DataFrame:
+def parse_layout_c(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Layout-C field texts to the collector's columns (mode and state come from the searches)."""
     heading = F.col("heading")
     line = F.col("center_line")
     last_seg = F.substring_index(F.regexp_replace(F.col("url"), r"[?#].*$", ""), "/", -1)
     return raw.select(
-        "url", "page_id",
+        "url", "page_id", *extra,
         F.try_url_decode(last_seg).alias("id_offer"),
         F.lit(None).cast("string").alias("adress"),
         F.when(heading.contains(" - Col."), F.substring_index(heading, " - Col.", 1)).alias("type"),
@@ -275,13 +275,16 @@ OFFER_COLUMNS = ["url", "page_id", "id_offer", "adress", "type", "price", "curre
                  "nb_room", "nb_bathroom", "lat", "lng", "colonia", "municipio", "estado", "desc_good"]
 
 
-def parse_offers(pages: DataFrame, source: str) -> DataFrame:
-    """Offer pages of one layout to collector rows, plus ``has_map`` and ``has_surface`` flags."""
-    keep = ["url", "page_id"]
+def parse_offers(pages: DataFrame, source: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Offer pages of one layout to collector rows, plus ``has_map`` and ``has_surface`` flags.
+
+    ``extra`` page columns (such as ``fetched_at``) are carried through unchanged.
+    """
+    keep = ["url", "page_id", *extra]
     if source == "C":
         pages = pages.withColumn("center_line", c_center_line(F.col("html")))
         keep.append("center_line")
-    return PARSERS[source](extract_fields(pages, {source: OFFER_FIELDS[source]}, keep))
+    return PARSERS[source](extract_fields(pages, {source: OFFER_FIELDS[source]}, keep), list(extra))
 
 
 def result_links(pages: DataFrame) -> DataFrame:
