@@ -73,7 +73,7 @@ DENSE = [c for c in CASES if c[0] in ("adaptive_grid_leaves", "child_cells", "ad
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, job, sql, key, scale):
     d = f"{data_root}/{scale}"
     assert_same(job(spark, d), sql, d, key)
