@@ -50,8 +50,8 @@ def zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Columns the cleaning and every job built on it read; the rest are pruned at the scan.
-CLEANING_INPUT = ["source", "row_seq", "id_offer", "type", "price", "currency", "surface_grnd", "surface_good",
-                  "nb_room", "nb_bathroom", "lat", "lng", "colonia", "municipio", "desc_good", "mode"]
+CLEANING_INPUT = ["source", "row_seq", "fetched_at", "id_offer", "type", "price", "currency", "surface_grnd",
+                  "surface_good", "nb_room", "nb_bathroom", "lat", "lng", "colonia", "municipio", "desc_good", "mode"]
 
 
 def cleaning_input(spark: SparkSession, data_dir: str) -> DataFrame:

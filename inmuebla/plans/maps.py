@@ -189,6 +189,18 @@ def municipality_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("price_m2_2023"), F.col("price_m2_2015")).alias("ratio"))
 
 
+def tract_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per m² in 2015 and 2023 per census tract kept in both years, and their ratio."""
+    m = tract_maps(spark, data_dir)
+    a = m.where(F.col("year") == 2015).select("zone_id", F.col("nb_offers").alias("n_2015"),
+                                              F.col("price_m2").alias("price_m2_2015"))
+    b = m.where(F.col("year") == 2023).select("zone_id", F.col("nb_offers").alias("n_2023"),
+                                              F.col("price_m2").alias("price_m2_2023"))
+    return a.join(b, "zone_id", "inner").select(
+        "zone_id", "n_2015", "n_2023", "price_m2_2015", "price_m2_2023",
+        F.try_divide(F.col("price_m2_2023"), F.col("price_m2_2015")).alias("ratio"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Breaks, histograms, legends, comparisons
 # ---------------------------------------------------------------------------------------------

@@ -367,3 +367,11 @@ JOIN (WITH {layer_ctes(layer)} SELECT * FROM za) za USING (zone_id)"""
 
 
 PREPARE_ZONE_LAYERS_SQL = " UNION ALL ".join(_prepared_layer(layer) for layer in ("MUN", "COL", "TRACT"))
+
+
+TRACT_PRICE_CHANGE_SQL = f"""
+WITH m AS ({TRACT_MAPS_SQL})
+SELECT a.zone_id, a.nb_offers AS n_2015, b.nb_offers AS n_2023, a.price_m2 AS price_m2_2015,
+  b.price_m2 AS price_m2_2023, b.price_m2 / a.price_m2 AS ratio
+FROM m a JOIN m b ON a.zone_id = b.zone_id AND a.year = 2015 AND b.year = 2023
+"""

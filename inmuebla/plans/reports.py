@@ -190,6 +190,20 @@ def price_m2_by_municipality_type(spark: SparkSession, data_dir: str) -> DataFra
                       F.try_divide(F.col("avg_price"), F.col("avg_surf")).alias("price_m2"), "median_offer_m2")
 
 
+def monthly_price_m2_by_municipality(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """A monthly price index per validated municipality: offers, ratio-of-means price per m² and
+    the median of the offers' own price per m², by calendar month of the fetch (UTC)."""
+    v = offer_m2(plans.validated(spark, data_dir)).where(F.col("year") == year).withColumn(
+        "month", F.date_trunc("month", F.col("fetched_at")).cast("date"))
+    keys = ["mun_reel", "month"]
+    agg = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("avg_price"),
+                               F.avg("surface_grnd").alias("avg_surf"))
+    med = ranking.quantile_columns(v, keys, "v", {"median_offer_m2": 0.5})
+    return agg.join(med, keys, "left").select(
+        "mun_reel", "month", "n", F.try_divide(F.col("avg_price"), F.col("avg_surf")).alias("price_m2"),
+        "median_offer_m2")
+
+
 def type_mix_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of land, flats and houses among validated sales per (year, municipality)."""
     t = F.col("type")

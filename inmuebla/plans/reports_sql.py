@@ -79,3 +79,12 @@ _PROFILED = ["fetched_at", "id_offer", "adress", "type", "price", "currency", "s
 
 LISTING_QUALITY_PROFILE_SQL = ("WITH d AS (SELECT DISTINCT ON (row_seq) * FROM raw_listings ORDER BY row_seq) "
                                + " UNION ALL ".join(_profile_column(c) for c in _PROFILED))
+
+
+MONTHLY_PRICE_M2_SQL = f"""
+WITH c AS ({cleaned_sql('V', config.SALE_PRICE_FLOOR)}),
+v AS (SELECT s.*, c.fetched_at FROM ({VALIDATED_SALES_SQL}) s JOIN c USING (source, row_seq) WHERE s.year = 2023)
+SELECT mun_reel, CAST(date_trunc('month', fetched_at) AS DATE) AS month, count(*) AS n,
+  avg(price) / avg(surface_grnd) AS price_m2, quantile_cont(price / surface_grnd, 0.5) AS median_offer_m2
+FROM v GROUP BY ALL
+"""

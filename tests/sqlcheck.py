@@ -1,5 +1,6 @@
 """Run SQL restatements in DuckDB over the stored tables and compare with Spark results."""
 
+import datetime
 import math
 import os
 
@@ -28,6 +29,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).value
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).value
     if hasattr(v, "tolist") and not isinstance(v, str):

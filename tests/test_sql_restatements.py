@@ -67,6 +67,9 @@ CASES = [
     ("listing_quality_profile", reports.listing_quality_profile, reports_sql.LISTING_QUALITY_PROFILE_SQL,
      ["source", "column_name"]),
     ("prepare_zone_layers", cleaning.zone_layers, maps_sql.PREPARE_ZONE_LAYERS_SQL, ["layer", "zone_id"]),
+    ("tract_price_change", maps.tract_price_change, maps_sql.TRACT_PRICE_CHANGE_SQL, ["zone_id"]),
+    ("monthly_price_m2_by_municipality", reports.monthly_price_m2_by_municipality, reports_sql.MONTHLY_PRICE_M2_SQL,
+     ["mun_reel", "month"]),
 ]
 
 DENSE = [c for c in CASES if c[0] in ("adaptive_grid_leaves", "child_cells", "adaptive_grid_maps", "top_dense_cells")]
