@@ -8,7 +8,7 @@ point is ever compared with every zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inmuebla import config
@@ -105,26 +105,23 @@ def near_declared(points: DataFrame, named: DataFrame, on: list[tuple[str, str]]
 # Containment: points join zones through tiles.
 # ---------------------------------------------------------------------------------------------
 
-def tile_size(zones: DataFrame, tile: float | None = None) -> DataFrame:
-    """One row ``_tile``: the tile side in metres for joining points to ``zones``.
+def tile_size(zones: DataFrame, tile: float | None = None) -> Column:
+    """The tile side in metres for joining points to ``zones``, as a column.
 
     By default a tile is about as wide as a typical zone (the median bounding-box side, at
-    least 100 m), computed inside the plan so no value travels through the driver.
+    least 100 m): a scalar subquery over the zone table, evaluated once inside the plan, so no
+    value travels through the driver and no join is needed to attach it.
     """
     if tile is not None:
-        return zones.sparkSession.range(1).select(F.lit(float(tile)).alias("_tile"))
+        return F.lit(float(tile))
     side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     return zones.agg(F.greatest(F.coalesce(F.percentile_approx(side, 0.5, 1000), F.lit(1000.0)),
-                                F.lit(100.0)).alias("_tile"))
+                                F.lit(100.0)).alias("_tile")).scalar()
 
 
-def zone_tiles(zones: DataFrame, tiles: DataFrame, eps: float = config.TOUCH_EPS_M) -> DataFrame:
-    """One row per (zone, tile) for the tiles its bounding box (grown by ``eps``) overlaps.
-
-    ``tiles`` is the one-row table of :func:`tile_size`.
-    """
-    z = with_edges(zones).crossJoin(F.broadcast(tiles))
-    t = F.col("_tile")
+def zone_tiles(zones: DataFrame, t: Column, eps: float = config.TOUCH_EPS_M) -> DataFrame:
+    """One row per (zone, tile of side ``t``) for the tiles its bounding box (grown by ``eps``) overlaps."""
+    z = with_edges(zones)
     tx0 = F.floor((F.col("xmin") - eps) / t)
     tx1 = F.floor((F.col("xmax") + eps) / t)
     ty0 = F.floor((F.col("ymin") - eps) / t)
@@ -150,10 +147,8 @@ def points_in_zones(points: DataFrame, zones: DataFrame, tile: float | None = No
                                             F.col("xmin").alias("_xmin"), F.col("ymin").alias("_ymin"),
                                             F.col("xmax").alias("_xmax"), F.col("ymax").alias("_ymax"),
                                             F.col("edges").alias("_edges")))
-    pts = (points.crossJoin(F.broadcast(size))
-           .withColumn("_ptx", F.floor(F.col("x") / F.col("_tile")))
-           .withColumn("_pty", F.floor(F.col("y") / F.col("_tile")))
-           .drop("_tile"))
+    pts = (points.withColumn("_ptx", F.floor(F.col("x") / size))
+           .withColumn("_pty", F.floor(F.col("y") / size)))
     x, y = pts["x"], pts["y"]
     hit = ((x >= F.col("_xmin") - eps) & (x <= F.col("_xmax") + eps)
            & (y >= F.col("_ymin") - eps) & (y <= F.col("_ymax") + eps)

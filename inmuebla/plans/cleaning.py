@@ -50,11 +50,11 @@ def zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Columns the cleaning and every job built on it read; the rest are pruned at the scan.
-CLEANING_INPUT = ["source", "row_seq", "fetched_at", "id_offer", "type", "price", "currency", "surface_grnd",
-                  "surface_good", "nb_room", "nb_bathroom", "lat", "lng", "colonia", "municipio", "desc_good", "mode"]
+CLEANING_INPUT = ["source", "row_seq", "id_offer", "type", "price", "currency", "surface_grnd", "surface_good",
+                  "nb_room", "nb_bathroom", "lat", "lng", "colonia", "municipio", "desc_good", "mode"]
 
 
-def cleaning_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_input(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Both harmonised sources, pruned to the cleaning's columns.
 
     Repeated deliveries are not dropped here: they are identical rows with the same site id,
@@ -62,7 +62,8 @@ def cleaning_input(spark: SparkSession, data_dir: str) -> DataFrame:
     the first steps sit directly on the scans.
     """
     sites = harmonize.harmonize_listings(tables.read_raw_listings(spark, data_dir), drop_repeats=False)
-    return sites.select(*CLEANING_INPUT).unionByName(harmonized_legacy(spark, data_dir).select(*CLEANING_INPUT))
+    cols = [*CLEANING_INPUT, *extra]
+    return sites.select(*cols).unionByName(harmonized_legacy(spark, data_dir).select(*cols))
 
 
 def cleaned(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = cleaning.SALES) -> DataFrame:
@@ -70,9 +71,13 @@ def cleaned(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules =
     return cleaning.clean_listings(cleaning_input(spark, data_dir), rules)
 
 
-def validated(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = cleaning.SALES) -> DataFrame:
-    """Steps 1 to 11: offers within the tolerance of their declared municipality."""
-    return cleaning.clean_validate(cleaning_input(spark, data_dir), municipality_layer(spark, data_dir), rules)
+def validated(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = cleaning.SALES,
+              extra: tuple[str, ...] = ()) -> DataFrame:
+    """Steps 1 to 11: offers within the tolerance of their declared municipality.
+
+    ``extra`` names further listing columns to carry (such as ``fetched_at``).
+    """
+    return cleaning.clean_validate(cleaning_input(spark, data_dir, extra), municipality_layer(spark, data_dir), rules)
 
 
 def validated_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ def price_m2_by_municipality_type(spark: SparkSession, data_dir: str) -> DataFra
 def monthly_price_m2_by_municipality(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """A monthly price index per validated municipality: offers, ratio-of-means price per m² and
     the median of the offers' own price per m², by calendar month of the fetch (UTC)."""
-    v = offer_m2(plans.validated(spark, data_dir)).where(F.col("year") == year).withColumn(
+    v = offer_m2(plans.validated(spark, data_dir, extra=("fetched_at",))).where(F.col("year") == year).withColumn(
         "month", F.date_trunc("month", F.col("fetched_at")).cast("date"))
     keys = ["mun_reel", "month"]
     agg = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("avg_price"),
