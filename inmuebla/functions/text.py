@@ -23,18 +23,12 @@ def slug(c: Column) -> Column:
     return F.regexp_replace(fold_accents(F.lower(F.trim(c))), r"\s+", "-")
 
 
-def nonblank(c: Column) -> Column:
-    """Null for empty or white-space-only strings."""
-    return F.when(F.trim(c) != "", c)
 
 
 def _try_double(c: Column) -> Column:
     return c.try_cast("double")
 
 
-def signed_number(c: Column) -> Column:
-    """First signed decimal number in the text, as a double (null if none)."""
-    return _try_double(F.nullif(F.regexp_extract(c, r"(-?[0-9]+(?:\.[0-9]+)?)", 1), F.lit("")))
 
 
 def digits_and_dot(c: Column) -> Column:
@@ -47,10 +41,6 @@ def decimal_comma(c: Column) -> Column:
     return _try_double(F.nullif(F.trim(F.translate(c, ",", ".")), F.lit("")))
 
 
-def squash_spaces(c: Column) -> Column:
-    """Collapse white-space runs to one space and trim; empty becomes null."""
-    s = F.trim(F.regexp_replace(c, r"\s+", " "))
-    return F.when(s != "", s)
 
 
 def path_segment(url: Column, n: int) -> Column:
