@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inmuebla import config
@@ -132,3 +132,31 @@ def class_label(class_id: Column, breaks: Column, metric: str, n: int = config.N
     if masked is not None:
         label = F.when(masked, F.lit(config.MASKED_LABEL)).otherwise(label)
     return label
+
+
+def mask_low_support(df: DataFrame, nb_min: int, count_col: str = "nb_offers", class_col: str = "class_id",
+                     label_col: str | None = None) -> DataFrame:
+    """Class 0 (and the masked label) for rows with fewer than ``nb_min`` offers.
+
+    Applied after classing, so masked rows still count towards the breaks.
+    """
+    masked = F.col(count_col) < nb_min
+    out = df.withColumn(class_col, F.when(masked, F.lit(0)).otherwise(F.col(class_col)).cast("int"))
+    if label_col:
+        out = out.withColumn(label_col, F.when(masked, F.lit(config.MASKED_LABEL)).otherwise(F.col(label_col)))
+    return out
+
+
+def gradient_stops(df: DataFrame, value_col: str) -> DataFrame:
+    """Colour-ramp stops: midpoints of adjacent distinct values, rescaled to [0, 1].
+
+    For map tables (one row per cell or zone): the ordering window runs over the distinct
+    values of the whole table in one task.
+    """
+    vals = df.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    w = Window.orderBy("_v")
+    mids = (vals.select(F.row_number().over(w).alias("k"), ((F.col("_v") + F.lead("_v").over(w)) / 2.0).alias("midpoint"))
+            .where(F.col("midpoint").isNotNull()))
+    every = Window.partitionBy(F.lit(1))
+    lo, hi, cnt = F.min("midpoint").over(every), F.max("midpoint").over(every), F.count(F.lit(1)).over(every)
+    return mids.select(F.col("k").cast("int"), "midpoint", F.when(cnt > 1, (F.col("midpoint") - lo) / (hi - lo)).alias("stop"))

@@ -94,16 +94,16 @@ def market_metrics(sums: DataFrame, area_m2: Column) -> DataFrame:
     ``offers_km2`` is offers per square kilometre of ``area_m2``.
     """
     n = F.col("nb_offers")
-    avg_price = F.col("sum_price") / n
-    avg_surf = F.col("sum_surf") / n
+    avg_price = F.try_divide(F.col("sum_price"), n)
+    avg_surf = F.try_divide(F.col("sum_surf"), n)
     return sums.withColumns({
         "avg_price": avg_price,
         "avg_surf": avg_surf,
         "price_m2": F.try_divide(avg_price, avg_surf),
         "offers_km2": F.try_divide(n * 1e6, area_m2),
-        "part_ter": F.col("n_ter") / n,
-        "part_dep": F.col("n_dep") / n,
-        "part_cas": F.col("n_cas") / n,
+        "part_ter": F.try_divide(F.col("n_ter"), n),
+        "part_dep": F.try_divide(F.col("n_dep"), n),
+        "part_cas": F.try_divide(F.col("n_cas"), n),
     }).drop(*PARTIAL_SUMS[1:])
 
 

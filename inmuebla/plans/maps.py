@@ -76,13 +76,12 @@ def house_price_m2_grid(spark: SparkSession, data_dir: str, size: int = config.G
     """
     sales = plans.validated_sales(spark, data_dir).where((F.col("year") == year) & (F.col("type") == house_type))
     cells = cut_lineage(grids.regular_cells(sales, grid_frame(spark, data_dir), size))
-    classed = classify.with_classes(cells, [], "price_m2", "price_m2")
-    masked = F.col("nb_offers") < nb_min
-    return classed.select(
+    classed = classify.with_classes(cells, [], "price_m2", "price_m2").withColumn(
+        "class_label", classify.class_label(F.col("class_id"), F.col("breaks"), "price_m2"))
+    masked = classify.mask_low_support(classed, nb_min, label_col="class_label")
+    return masked.select(
         F.col("ix").cast("bigint"), F.col("iy").cast("bigint"), F.col("nb_offers").cast("bigint"),
-        "avg_price", "avg_surf", "price_m2",
-        F.when(masked, F.lit(0)).otherwise(F.col("class_id")).cast("int").alias("class_id"),
-        classify.class_label(F.col("class_id"), F.col("breaks"), "price_m2", masked=masked).alias("class_label"))
+        "avg_price", "avg_surf", "price_m2", "class_id", "class_label")
 
 
 def regular_grid_maps(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (2000, 1000)) -> DataFrame:
@@ -139,11 +138,20 @@ ZONE_MAP_COLUMNS = ["year", "zone_id", "name", "nb_offers", "avg_price", "avg_su
 
 
 def zone_stats(points: DataFrame, layer: DataFrame, nb_min: int, by: Sequence[str] = ("year",)) -> DataFrame:
-    """Market metrics per zone where points actually lie (boundaries count for every touching zone)."""
+    """Market metrics per zone where points actually lie (boundaries count for every touching zone).
+
+    Zones with fewer than ``nb_min`` offers drop; with ``nb_min`` of 0 every zone of the layer
+    appears for every ``by`` group, empty ones with a count of 0.
+    """
     hits = zones.points_in_zones(points, layer)
     sums = grids.partial_sums(hits, [*by, "zone_id"])
     attrs = zones.broadcast_if_small(layer.select("zone_id", "name", "area_m2"))
-    joined = sums.join(attrs, "zone_id", "inner")
+    if nb_min <= 0:
+        groups = points.select(*by).distinct() if by else None
+        frame = attrs.crossJoin(F.broadcast(groups)) if groups is not None else attrs
+        joined = frame.join(sums, [*by, "zone_id"], "left").fillna(0, subset=["nb_offers", "n_ter", "n_dep", "n_cas"])
+    else:
+        joined = sums.join(attrs, "zone_id", "inner")
     return grids.market_metrics(joined, F.col("area_m2")).where(F.col("nb_offers") >= nb_min)
 
 
@@ -234,22 +242,8 @@ def class_legend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradient_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Colour-ramp stops: midpoints of adjacent distinct price-per-m² values, rescaled to [0, 1].
-
-    The input is the entry map's cell table (bounded by the grid), so the ordering window is
-    over at most one row per cell.
-    """
-    vals = house_price_m2_grid(spark, data_dir).select("price_m2").where(F.col("price_m2").isNotNull()).distinct()
-    w = Window.orderBy("price_m2")
-    mids = (vals.select(F.row_number().over(w).alias("k"),
-                        ((F.col("price_m2") + F.lead("price_m2").over(w)) / 2.0).alias("midpoint"))
-            .where(F.col("midpoint").isNotNull()))
-    all_rows = Window.partitionBy(F.lit(1))
-    lo = F.min("midpoint").over(all_rows)
-    hi = F.max("midpoint").over(all_rows)
-    cnt = F.count(F.lit(1)).over(all_rows)
-    return mids.select(F.col("k").cast("int"), "midpoint",
-                       F.when(cnt > 1, (F.col("midpoint") - lo) / (hi - lo)).alias("stop"))
+    """Colour-ramp stops of the entry map's price per m² (see :func:`classify.gradient_stops`)."""
+    return classify.gradient_stops(house_price_m2_grid(spark, data_dir), "price_m2")
 
 
 def _grid_2000_price(spark: SparkSession, data_dir: str) -> DataFrame:

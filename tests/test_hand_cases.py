@@ -267,3 +267,21 @@ def test_keep_false_flags_far_points(spark):
     got = {r.row_seq: (r.test_sit, r.mun_reel) for r in cleaning.validate_municipality(cleaned, mun, keep_false=True).collect()}
     assert got == {1: (True, "X"), 2: (False, None)}
     assert [r.row_seq for r in cleaning.validate_municipality(cleaned, mun).collect()] == [1]
+
+
+def test_gradient_stops_hand_values(spark):
+    df = spark.createDataFrame([(float(v),) for v in (1, 3, 3, 5, 11)] + [(None,)], "v double")
+    got = [(r.k, r.midpoint, r.stop) for r in classify.gradient_stops(df, "v").orderBy("k").collect()]
+    assert got[0] == (1, 2.0, 0.0) and got[2] == (3, 8.0, 1.0)
+    assert got[1][:2] == (2, 4.0) and got[1][2] == pytest.approx(1 / 3)
+
+
+def test_zone_stats_keep_empty_zones(spark):
+    from inmuebla.plans import maps
+
+    z = metric_zones(spark)
+    pts = spark.createDataFrame([(2023, "Casa en Venta", 1e6, 100.0, 500.0, 500.0)],
+                                "year int, type string, price double, surface_grnd double, x double, y double")
+    got = {r.zone_id: r.nb_offers for r in maps.zone_stats(pts, z, 0).collect()}
+    assert got == {"outer": 1, "inner": 0}
+    assert {r.zone_id for r in maps.zone_stats(pts, z, 1).collect()} == {"outer"}
