@@ -49,7 +49,9 @@ def regular_cells(sales: DataFrame, frame: DataFrame, sizes: Sequence[int], by:
     """
     sizes = sorted({int(s) for s in sizes}, reverse=True)
     top, fine = sizes[0], sizes[-1]
-    fine_sums = grids.partial_sums(grids.with_cells(sales, frame, fine, cover=top), [*by, "ix", "iy"])
+    # The finest-cell sums (bounded by the area) are computed once from the listings; every
+    # size rolls up from them, so the listing plan is planned and run a single time.
+    fine_sums = cut_lineage(grids.partial_sums(grids.with_cells(sales, frame, fine, cover=top), [*by, "ix", "iy"]))
     f = frame.select("x0", "y0", "x1", "y1")
     out = None
     for s in sizes:
@@ -63,9 +65,7 @@ def regular_cells(sales: DataFrame, frame: DataFrame, sizes: Sequence[int], by:
                   .groupBy(*by, "ix", "iy").agg(*[F.sum(c).alias(c) for c in grids.PARTIAL_SUMS]))
         cells = grids.market_metrics(rolled, F.lit(float(s) * s)).withColumn("cell_size", F.lit(s))
         out = cells if out is None else out.unionByName(cells)
-    # The cell table (bounded by the area) feeds both the breaks and the classes: compute it
-    # once from the listings and keep it in the checkpoint folder.
-    return cut_lineage(out)
+    return out
 
 
 def house_price_m2_grid(spark: SparkSession, data_dir: str, size: int = config.GRID_SIZE,
