@@ -16,7 +16,7 @@ from inmuebla import config
 from inmuebla.functions.html import Field, Sel
 from inmuebla.functions.text import path_segment, slug
 from inmuebla.operators import extract as X
-from inmuebla.session import cut_lineage
+from inmuebla.session import write_through
 from inmuebla.sources import tables
 
 
@@ -109,11 +109,11 @@ def page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     nxt = X.latest_per(next_page_links(spark, data_dir).join(
         pages(spark, data_dir).select("page_id", "fetched_at"), "page_id"), "url").select("url", "next_url")
-    nxt = cut_lineage(nxt)
+    nxt = write_through(nxt)
     stored = pages(spark, data_dir).where((F.col("source") == "A") & (F.col("kind") == "results")).select("url").distinct()
     targets = nxt.where(F.col("next_url").isNotNull()).select(F.col("next_url").alias("url")).distinct()
     seeds = nxt.select("url").join(targets, "url", "left_anti")
-    frontier = cut_lineage(seeds.select(F.col("url").alias("seed_url"), F.lit(1).alias("page_no"), "url",
+    frontier = write_through(seeds.select(F.col("url").alias("seed_url"), F.lit(1).alias("page_no"), "url",
                                         F.array("url").alias("_seen")))
     chains = frontier.select("seed_url", "page_no", "url")
     while True:
@@ -122,7 +122,7 @@ def page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
                 .where(~F.array_contains("_seen", F.col("next_url")))
                 .select("seed_url", (F.col("page_no") + 1).alias("page_no"), F.col("next_url").alias("url"),
                         F.array_append("_seen", F.col("next_url")).alias("_seen")))
-        step = cut_lineage(step)
+        step = write_through(step)
         if step.limit(1).count() == 0:
             break
         chains = chains.unionByName(step.select("seed_url", "page_no", "url"))

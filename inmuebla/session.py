@@ -64,3 +64,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+def write_through(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and read it back.
+
+    Like a checkpoint this cuts the lineage, and the reread table is sized by its files, so
+    iterative jobs do not carry ever-growing size estimates from round to round.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

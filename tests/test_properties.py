@@ -132,3 +132,15 @@ def test_adaptive_grid_equals_recursive_model(spark, data_root):
                  for r in maps.adaptive_grid_leaves(spark, d).where("year = 2023").collect())
     assert {s for s, *_ in want} == {2000, 1000, 500}
     assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    from inmuebla.operators.components import connected_components
+
+    # A path of 60 rows, each sharing a key with the next, numbered in scrambled order.
+    n = 60
+    ids = [(i * 7919) % 1009 for i in range(n)]
+    links = [(ids[i], i) for i in range(n)] + [(ids[i], i - 1) for i in range(1, n)]
+    df = spark.createDataFrame(links, "node bigint, key bigint")
+    got = {r.node: r.group_id for r in connected_components(df, "node", "key").collect()}
+    assert set(got.values()) == {min(ids)} and len(got) == n
