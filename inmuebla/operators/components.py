@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
     while True:
         key_min = (edges.join(labels, "_node").groupBy("_key").agg(F.min("_label").alias("_kl")))
         new = (edges.join(key_min, "_key").groupBy("_node").agg(F.min("_kl").alias("_new")))
-        hop = write_through(labels.join(new, "_node").select("_node", "_label", F.least("_label", "_new").alias("_hop")))
+        hop = labels.join(new, "_node").select("_node", "_label", F.least("_label", "_new").alias("_hop"))
         # Pointer jumping: a node's label is a node of the same component, so its label's label
         # may be smaller still; following it halves the remaining distance each round.
         ahead = hop.select(F.col("_node").alias("_via"), F.col("_hop").alias("_far"))
