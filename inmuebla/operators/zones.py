@@ -17,13 +17,28 @@ from inmuebla.functions.text import upper_folded
 
 ZONE_COLUMNS = ["layer", "zone_id", "name", "parent_name", "area_m2", "xmin", "ymin", "xmax", "ymax", "polygons"]
 
-# Dimension tables up to this many rows are broadcast to every task.
+# Dimension tables are broadcast to every task only up to this many rows and, for zone tables,
+# this many polygon edges in total (about 32 bytes each).
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_EDGES = 5_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its row count; larger tables join by shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_edges: int = BROADCAST_MAX_EDGES) -> DataFrame:
+    """Broadcast ``df`` only after checking its size; larger tables join by shuffle.
+
+    One job counts the rows and, when the table carries an edge column (``edges`` or
+    ``_edges``), its edges.
+    """
+    probe = df.limit(max_rows + 1)
+    edges = next((c for c in ("edges", "_edges") if c in df.columns), None)
+    if edges:
+        row = probe.agg(F.count(F.lit(1)).alias("n"),
+                        F.sum(F.size(F.flatten(F.col(edges)))).alias("e")).first()
+        small = row["n"] <= max_rows and (row["e"] or 0) <= max_edges
+    else:
+        small = probe.count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def _prepared(df: DataFrame, layer: str, zone_id, name, parent) -> DataFrame:

@@ -285,3 +285,12 @@ def test_zone_stats_keep_empty_zones(spark):
     got = {r.zone_id: r.nb_offers for r in maps.zone_stats(pts, z, 0).collect()}
     assert got == {"outer": 1, "inner": 0}
     assert {r.zone_id for r in maps.zone_stats(pts, z, 1).collect()} == {"outer"}
+
+
+def test_broadcast_check_bounds_rows_and_edges(spark):
+    z = zones.with_edges(metric_zones(spark))
+    plan_small = zones.broadcast_if_small(z)._jdf.queryExecution().logical().toString()
+    plan_rows = zones.broadcast_if_small(z, max_rows=1)._jdf.queryExecution().logical().toString()
+    plan_edges = zones.broadcast_if_small(z, max_edges=3)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan_small.lower()
+    assert "broadcast" not in plan_rows.lower() and "broadcast" not in plan_edges.lower()
