@@ -2,8 +2,8 @@
 
 The index holds postings (document, position, term) of benchmark terms. For each window of a
 benchmark item the rarest term over all documents is its anchor. Only postings within a window's
-reach of an anchor are stored, which loses no occurrence, since every occurrence contains its
-anchor. Anchor postings, shifted by the anchor's place in the item, give candidate alignments; the
+reach of an anchor are stored, and only where enough of them stand together for a match. That loses
+no occurrence, since every occurrence contains its anchor and has all its words in the vocabulary. Anchor postings, shifted by the anchor's place in the item, give candidate alignments; the
 shifted lists of the item's other terms are then intersected with them, which leaves exact phrases
 and, below a full match, proximity matches.
 
@@ -52,8 +52,18 @@ def _count_terms(terms: frozenset[bytes]):
     return count
 
 
-def _store_postings(terms: frozenset[bytes], anchors: frozenset[bytes], reach: int):
-    """One index row per document: its word count, and the postings near its anchors."""
+def _dense(places: list[int], need: int, window: int) -> list[int]:
+    """The places that lie in some stretch of ``window`` words with at least ``need`` of them."""
+    kept, done = [], 0
+    for first, last in enumerate(range(need - 1, len(places))):
+        if places[last] - places[first] < window:
+            kept += places[max(done, first):last + 1]
+            done = last + 1
+    return kept
+
+
+def _store_postings(terms: frozenset[bytes], anchors: frozenset[bytes], window: int, need: int):
+    """One index row per document: its word count, and the postings that a match near an anchor can use."""
     kind = pa.list_(pa.struct({"position": pa.int32(), "term": pa.string()}))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,12 +72,11 @@ def _store_postings(terms: frozenset[bytes], anchors: frozenset[bytes], reach: i
             for text in batch["_text"]:
                 words, near, done = alnum_words(text.as_py()), [], 0
                 for at in (i for i, w in enumerate(words) if w in anchors):
-                    start, end = max(done, at - reach), min(len(words), at + reach + 1)
-                    near += [{"position": i, "term": w.decode()}
-                             for i, w in enumerate(islice(words, start, end), start) if w in terms]
+                    start, end = max(done, at - window + 1), min(len(words), at + window)
+                    near += [i for i, w in enumerate(islice(words, start, end), start) if w in terms]
                     done = max(done, end)
                 counts.append(len(words))
-                postings.append(near)
+                postings.append([{"position": i, "term": words[i].decode()} for i in _dense(near, need, window)])
             yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(counts, pa.int64()), pa.array(postings, kind)],
                                              ["row", "id", "n_words", "postings"])
 
@@ -123,10 +132,12 @@ def search(docs: DataFrame, items: DataFrame, window: int = 13, near_words: int
         counts = source.select("_text").mapInArrow(_count_terms(vocabulary), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
         anchors = write_through(_anchors(own, counts, window), "anchors")
         rare = frozenset(r.term.encode() for r in anchors.select("term").distinct().collect())
+        # No match has fewer terms than this: an exact one has all words of its window.
+        need = min(near_words or window, own.agg(F.min("n_item")).first()[0] or window)
         index = write_through(source.mapInArrow(
-            _store_postings(vocabulary, rare, window - 1),
+            _store_postings(vocabulary, rare, window, need),
             f"row long, id {kind}, n_words long, postings array<struct<position int, term string>>"), "postings")
-        found = phrase_matches(index, own, anchors, window, near_words or window)
+        found = write_through(phrase_matches(index, own, anchors, window, near_words or window), "matches")
         rows = rows or index.drop("postings")
         matches = matches.union(found) if matches else found
     return rows, matches
