@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from inmuebla.llm.order import without_ids
 from inmuebla.llm.words import alnum_words
 from inmuebla.session import write_through
 
@@ -168,4 +169,4 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_perce
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that are not contaminated, all columns kept; rows without an id stay."""
     dirty = contamination(docs, items, id_col=id_col, **options).where("contaminated").select(id_col)
-    return docs.join(dirty, id_col, "left_anti")
+    return without_ids(docs, write_through(dirty, "contaminated"), id_col)

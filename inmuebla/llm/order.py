@@ -58,3 +58,15 @@ def meeting_blocks(df: DataFrame, keys: Sequence[str], row: str, block_rows: int
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("_low", F.least("_own", "_other")).withColumn("_high", F.greatest("_own", "_other"))
             .drop("_blocks", "_own", "_other"))
+
+
+#: Ids sent to every task at most; as longs in a hash table, about 100 MB.
+SENT_IDS = 2_000_000
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id is in the stored table ``ids``; rows without an id stay.
+
+    Up to ``SENT_IDS`` ids go to the documents, so no text is shuffled; beyond that both sides are.
+    """
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, id_col, "left_anti")

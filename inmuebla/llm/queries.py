@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inmuebla.llm import decontaminate, mixing, rule_quality, sharding, simhash
+from inmuebla.llm import decontaminate, mixing, ngram_quality, passages, personal_data, rule_quality, sharding, simhash
 from inmuebla.session import table_path
 
 
@@ -25,8 +25,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> rule_quality.RuleModel:
     """Rules fitted on the labelled documents that are not held out."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return rule_quality.fit(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out()))
+    return rule_quality.fit(docs, _table(spark, data_dir, "labels").where(~held_out()), "quality")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +51,26 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every document to one of 24 shards of even bytes, equal texts together."""
     placed = sharding.assign_shards(_table(spark, data_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of 50 words or more that other documents repeat, exactly or nearly."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it resembles documents of known quality."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1")
+    return ngram_quality.quality_rules(_table(spark, data_dir, "documents"), trusted)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: spans of fixed formats, and those found by shared contexts."""
+    found = personal_data.personal_data(_table(spark, data_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    everything = personal_data.in_order(F.concat("base", "found"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(everything).alias("spans"))

@@ -92,14 +92,16 @@ def tree_paths(described: str) -> list[tuple[tuple[str, bool, float], ...]]:
     return sorted(paths)
 
 
-def fit(labelled: DataFrame, label: str = "label", text: str = "text", id_col: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, label: str = "label", text: str = "text", id_col: str = "doc_id",
         max_rows: int = MAX_TRAINING_ROWS, trees: int = 24, depth: int = 3, penalty: float = 0.002) -> RuleModel:
-    """Fit rules on rows of ``text`` with a 0/1 ``label``.
+    """Fit rules on the documents that ``labels`` gives a 0/1 ``label``, ``max_rows`` labels at most.
 
     With no labelled rows every text scores 0.5; if all labels agree, every text gets nearly that label.
     """
-    sample = write_through(with_statistics(labelled.where(F.col(label).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(max_rows), text)
-                           .select(F.col(label).cast("double").alias("label"), "_stats"), "labelled-statistics")
+    picked = labels.where(F.col(label).isNotNull()).select(id_col, F.col(label).cast("double").alias("_label"))
+    picked = picked.orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
+    known = docs.select(id_col, text).join(F.broadcast(picked), id_col)
+    sample = write_through(with_statistics(known, text).select(F.col("_label").alias("label"), "_stats"), "labelled-statistics")
     seen = sample.agg(F.count("label").alias("n"), F.sum("label").alias("good")).first()
     if not seen.n or seen.good in (0, seen.n):
         good = (seen.good or 0) + 0.5

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from inmuebla.llm.order import meeting_blocks
+from inmuebla.llm.order import meeting_blocks, without_ids
 from inmuebla.llm.words import spaced_words
 from inmuebla.operators.components import connected_components
 from inmuebla.session import write_through
@@ -160,4 +160,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     Rows that repeat a kept id stay, and so do rows without an id, which no group can name.
     """
     copies = near_duplicates(docs, id_col, text, **options).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(copies.select(id_col), id_col, "left_anti")
+    return without_ids(docs, write_through(copies.select(id_col), "copies"), id_col)

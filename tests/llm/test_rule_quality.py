@@ -13,7 +13,7 @@ def test_held_out_accuracy(spark):
     bad = [rng.choice([" | ".join(prose(rng, 60).split()), prose(rng, 60).upper() + "!!", "buy now " * 40]) for _ in range(300)]
     docs = documents(spark, [t for pair in zip(good, bad) for t in pair] + [None, ""]).withColumn(
         "label", F.when(F.col("doc_id") < 600, 1 - F.col("doc_id") % 2))
-    model = rule_quality.fit(docs.where("doc_id < 400"))
+    model = rule_quality.fit(docs, docs.where("doc_id < 400").select("doc_id", "label"))
     scored = rule_quality.with_quality(docs, model)
     assert scored.columns == [*docs.columns, "score", "predicted"]
     rows = scored.collect()
@@ -24,9 +24,9 @@ def test_held_out_accuracy(spark):
 
 def test_few_labels(spark):
     docs = documents(spark, odd_texts(random.Random(13)))
-    none = rule_quality.fit(docs.withColumn("label", F.lit(None).cast("int")))
+    none = rule_quality.fit(docs, docs.select("doc_id", F.lit(None).cast("int").alias("label")))
     assert {r.score for r in rule_quality.with_quality(docs, none).collect()} == {0.5}
-    same = rule_quality.fit(docs.withColumn("label", F.lit(1)))
+    same = rule_quality.fit(docs, docs.select("doc_id", F.lit(1).alias("label")))
     assert min(r.score for r in rule_quality.with_quality(docs, same).collect()) > 0.9
 
 
