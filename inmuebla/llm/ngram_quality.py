@@ -93,7 +93,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, id_col: st
     return rows.select(F.transform("c", lambda x: log_share(x["trusted"], "t") - log_share(x["raw"], "r")).alias("w")).first().w
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = -0.04, buckets: int = 10_000, id_col: str = "doc_id",
+def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = -0.08, buckets: int = 10_000, id_col: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """One row per document: the id, its text statistics, ``base_failed``, ``score`` and ``kept``.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inmuebla.llm import decontaminate, mixing, ngram_quality, passages, personal_data, rule_quality, sharding, simhash
+from inmuebla.llm import (decontaminate, log_templates, mixing, ngram_quality, passages, personal_data, rule_quality,
+                          secrets, sharding, simhash)
 from inmuebla.session import table_path
 
 
@@ -71,6 +72,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
     everything = personal_data.in_order(F.concat("base", "found"))
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(everything).alias("spans"))
+
+
+def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose template recurs in ten documents or more."""
+    return log_templates.template_lines(_table(spark, data_dir, "documents"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and tokens left in documents."""
+    return secrets.secrets(_table(spark, data_dir, "documents"))

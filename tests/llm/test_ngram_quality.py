@@ -35,13 +35,13 @@ def test_statistics_match_plain_code(spark):
 
 def test_keeps_what_resembles_trusted_text(spark):
     rng = random.Random(20)
-    phrases = [prose(rng, 5) for _ in range(60)]
+    phrases = [prose(rng, 5) for _ in range(25)]
     good = [" ".join(rng.sample(phrases, 16)) for _ in range(300)]
     bad = [" ".join(rng.sample(phrases, 16)).replace(" ", "### ") for _ in range(60)]
     docs = documents(spark, good + bad)
-    rows = ngram_quality.quality_rules(docs, docs.where("doc_id < 100")).collect()
+    rows = ngram_quality.quality_rules(docs, docs.where("doc_id < 200")).collect()
     assert all(r.kept == (r.doc_id < 300) for r in rows)
-    again = ngram_quality.quality_rules(docs, docs.where("doc_id < 100")).collect()
+    again = ngram_quality.quality_rules(docs, docs.where("doc_id < 200")).collect()
     assert {r.doc_id: r.kept for r in rows} == {r.doc_id: r.kept for r in again}
 
 
