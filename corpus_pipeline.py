@@ -13,19 +13,27 @@ from inmuebla.llm import decontaminate, mixing, queries, rule_quality, sharding,
 from inmuebla.session import table_path, write_through
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Texts can be long: few rows at a time keep the memory of Python workers small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the rule ensemble takes for good ones."""
+    _short_batches(spark)
     scored = rule_quality.with_quality(docs, queries.quality_model(spark, docs, data_dir))
     return scored.where("predicted = 1").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _short_batches(spark)
     return simhash.keep_one_per_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are not contaminated with benchmark text."""
+    _short_batches(spark)
     return decontaminate.drop_contaminated(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 

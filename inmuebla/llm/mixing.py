@@ -148,13 +148,16 @@ def mixture_counts(docs: DataFrame, **options) -> DataFrame:
     return out.select("id", "size", "source_size", "target", (F.size("copies") * F.col("size")).alias("taken"), "copies")
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source", pieces: int = 256, **options) -> DataFrame:
     """The mixture itself: each document as often as it is taken, with its columns and ``mix_shard``.
 
-    Rows come shard by shard, permuted within each.
+    A hash deals each shard's rows into ``pieces``, so that no task holds a whole shard, and orders
+    them within each.
     """
     _, plan = mixture_plan(docs, id_col=id_col, text=text, source=source, **options)
     taken = _with_copies(docs, plan, docs[source], word_count(docs[text]), hashed(docs[id_col]))
     columns = [docs[c] for c in docs.columns]
     copies = taken.select(*columns, F.posexplode("copies").alias("_copy", "mix_shard"))
-    return copies.repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64("_copy", id_col)).drop("_copy")
+    order = hashed(F.lit("order"), "_copy", id_col)
+    dealt = copies.repartition("mix_shard", F.pmod(order, F.lit(pieces)))
+    return dealt.sortWithinPartitions("mix_shard", order).drop("_copy")
