@@ -99,15 +99,18 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown declaration, which browsers skip like a comment
+            return self.parse_bogus_comment(i, 0)
+
 
 def parse(html: str) -> Node:
-    """A tolerant element tree of ``html``; never raises on malformed markup."""
+    """A tolerant element tree of ``html``: malformed markup never hides what follows it."""
     b = _TreeBuilder()
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:
-        pass
+    b.feed(html)
+    b.close()
     return b.root
 
 

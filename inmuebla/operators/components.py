@@ -28,6 +28,11 @@ def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
     """
     edges = write_through(links.select(F.col(node).alias("_node"), F.col(key).alias("_key")).distinct())
     labels = write_through(edges.select("_node").distinct().withColumn("_label", F.col("_node")))
+    # A key of a single node links nothing; without such keys the rounds only touch linked nodes.
+    several = edges.groupBy("_key").agg(F.min("_node").alias("_a"), F.max("_node").alias("_b")).where("_a < _b").select("_key")
+    edges = write_through(edges.join(several, "_key", "left_semi"))
+    alone = labels.join(edges, "_node", "left_anti")
+    labels = write_through(labels.join(edges, "_node", "left_semi"))
     while True:
         key_min = (edges.join(labels, "_node").groupBy("_key").agg(F.min("_label").alias("_kl")))
         new = (edges.join(key_min, "_key").groupBy("_node").agg(F.min("_kl").alias("_new")))
@@ -43,4 +48,4 @@ def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
         labels = step.drop("_changed")
         if changed == 0:
             break
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias("group_id"))
+    return labels.unionByName(alone).select(F.col("_node").alias(node), F.col("_label").alias("group_id"))

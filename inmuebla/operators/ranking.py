@@ -4,8 +4,8 @@ A window ``partitionBy(group).orderBy(value)`` sends every row of a group to one
 breaks when one municipality or one source holds a third of the rows. Here the rows are
 range-partitioned on ``(group, value)`` instead, so a large group is spread over many
 partitions; each partition numbers its rows locally and a small table of per-partition counts
-turns local numbers into positions within the group. The same range shuffle feeds both sides
-(Spark reuses the exchange), so the counts always describe the partitions they offset.
+turns local numbers into positions within the group. The ranged rows are written once and both
+sides read them, so the counts always describe the partitions they offset.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inmuebla.session import cut_lineage
+from inmuebla.session import write_through
 
 
 def with_file_positions(df: DataFrame, pos_col: str = "pos", file_col: str = "file_path",
@@ -55,14 +55,12 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
     # over several partitions; ties take consecutive positions in no set order anyway.
     keys = group_cols + list(order_cols) + ["_tie"]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input is read three times (range sampling, the ranged pass, the per-partition
-    # counts); a checkpoint computes it once (tie-breakers included, so every read sees the
-    # same ones) and keeps retries from recomputing its lineage.
-    df = cut_lineage(df.withColumn("_tie", F.monotonically_increasing_id()))
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    # Written once with their partition and row numbers, the rows and the per-partition counts
+    # describe the same split, however Spark plans the two reads.
+    ranged = write_through(df.withColumn("_tie", F.monotonically_increasing_id())
+                           .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                           .withColumn("_pid", F.spark_partition_id())
+                           .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     stats = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     stats = stats.withColumn(

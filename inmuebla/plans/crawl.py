@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inmuebla import config
@@ -61,24 +61,29 @@ def search_urls_layout_b(spark: SparkSession, data_dir: str, base: str = config.
 
 
 def search_requests_layout_c(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One form request per (mode, state) searched on layout C, sized to the advertised count.
+    """One form request per (mode, state) searched on layout C, sized to hold all its results.
 
-    Modes and states come from the stored layout-C search urls (``/buscar/{mode}/{state}/…``);
-    the page size is the greatest advertised result count of those searches, or the first-page
-    size when no count is stored. ``form`` holds every field of the site's search form.
+    Modes and states come from the stored layout-C search urls (``/buscar/{mode}/{state}/…``),
+    failed fetches included. The form asks for every municipality of the state at once, so the
+    page size is the sum of the latest advertised counts of the pair's searches, or the site's
+    first-page size when none is stored. ``form`` holds every field of the site's search form.
     """
-    counts = result_counts(spark, data_dir).where(F.col("source") == "C")
-    seg = F.regexp_extract(F.col("url"), r"/buscar/([^/?#]+)/([^/?#]+)", 0)
-    per = (counts.where(seg != "")
-           .select(F.upper(F.regexp_extract("url", r"/buscar/([^/?#]+)/", 1)).alias("mode"),
-                   F.upper(F.regexp_extract("url", r"/buscar/[^/?#]+/([^/?#]+)", 1)).alias("estado"),
-                   "result_count")
-           .groupBy("mode", "estado").agg(F.max("result_count").alias("result_count")))
-    size = F.coalesce(F.col("result_count"), F.lit(config.LAYOUT_C_FIRST_PAGE_SIZE)).cast("string")
-    filled = {"busca_motivo": F.col("mode"), "busca_estado": F.col("estado"), "resultados_por_pagina": size}
+    def pair(n: int) -> Column:
+        return F.upper(F.regexp_extract("url", r"/buscar/([^/?#]+)/([^/?#]+)", n))
+
+    searched = (pages(spark, data_dir).where((F.col("kind") == "results") & (F.col("source") == "C"))
+                .select(pair(1).alias("mode"), pair(2).alias("estado")).where("mode != ''").distinct())
+    counts = (result_counts(spark, data_dir, "C").where(F.col("result_count").isNotNull())
+              .groupBy(F.substring_index("url", "?", 1).alias("url"))
+              .agg(F.max(F.struct("fetched_at", "page_id", "result_count")).alias("_latest"))
+              .groupBy(pair(1).alias("mode"), pair(2).alias("estado"))
+              .agg(F.sum("_latest.result_count").cast("bigint").alias("_sum")))
+    sized = searched.join(counts, ["mode", "estado"], "left").withColumn(
+        "page_size", F.coalesce("_sum", F.lit(config.LAYOUT_C_FIRST_PAGE_SIZE).cast("bigint")))
+    filled = {"busca_motivo": F.col("mode"), "busca_estado": F.col("estado"),
+              "resultados_por_pagina": F.col("page_size").cast("string")}
     form = F.create_map(*[x for k, v in config.LAYOUT_C_FORM for x in (F.lit(k), filled.get(k, F.lit(v)))])
-    return per.select(F.lit(config.LAYOUT_C_FORM_URL).alias("url"), "mode", "estado", "result_count",
-                      size.cast("int").alias("page_size"), form.alias("form"))
+    return sized.select("mode", "estado", "page_size", form.alias("form"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -130,9 +135,9 @@ def page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.select("seed_url", F.col("page_no").cast("int"), "url")
 
 
-def result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advertised result count of every loaded results page (B and C; null for A)."""
-    raw = X.extract_fields(results_pages(spark, data_dir), X.RESULT_COUNTS, ["page_id", "url", "fetched_at"])
+def result_counts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Advertised result count of every loaded results page (B and C; null for A), or of one site's."""
+    raw = X.extract_fields(results_pages(spark, data_dir, source), X.RESULT_COUNTS, ["page_id", "url", "fetched_at"])
     return raw.select("page_id", "url", "source", "fetched_at", X.count_digits(F.col("count_text")).alias("result_count"))
 
 
@@ -173,8 +178,12 @@ def uncovered_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (site, place): results pages, advertised results, links found and offers stored."""
-    counts = result_counts(spark, data_dir).select("page_id", "url", "source", "result_count")
+    """Per (site, place): results pages, advertised results, links found and offers stored.
+
+    A place counts as soon as a results page of it was fetched, whether or not the page loaded.
+    """
+    fetched_pages = pages(spark, data_dir).where(F.col("kind") == "results").select("page_id", "url", "source")
+    counts = fetched_pages.join(result_counts(spark, data_dir).select("page_id", "result_count"), "page_id", "left")
     counts = counts.withColumn("place", X.place_of(F.col("source"), F.col("url")))
     per_place = counts.groupBy("source", "place").agg(
         F.count_distinct("url").alias("n_pages"), F.max("result_count").alias("advertised"))
@@ -183,9 +192,10 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("source", "place", "offer_url").distinct())
     fetched = (pages(spark, data_dir).where((F.col("kind") == "offer") & (F.col("status") == 200) & F.col("html").isNotNull())
                .select(F.col("url").alias("offer_url")).distinct().withColumn("_ok", F.lit(1)))
-    link_stats = (links.join(fetched, "offer_url", "left").groupBy("source", "place")
+    link_stats = (links.join(fetched, "offer_url", "left").groupBy(F.col("source").alias("_source"), F.col("place").alias("_place"))
                   .agg(F.count(F.lit(1)).alias("n_links"), F.count("_ok").alias("n_fetched")))
-    return (per_place.join(link_stats, ["source", "place"], "left")
+    same = (F.col("source") == F.col("_source")) & F.col("place").eqNullSafe(F.col("_place"))
+    return (per_place.join(link_stats, same, "left")
             .select("source", "place", "n_pages", F.col("advertised").cast("bigint"),
                     F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("n_fetched", F.lit(0)).cast("bigint").alias("n_fetched")))
@@ -207,7 +217,7 @@ def extract_layout_b_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_of_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each layout-C offer url, the mode and state of a search that linked it."""
-    links = discover_offer_links(spark, data_dir).where(F.col("source") == "C")
+    links = X.result_links(results_pages(spark, data_dir, "C"))
     m = F.regexp_extract(F.col("results_url"), r"/buscar/([^/?#]+)/([^/?#]+)", 1)
     e = F.regexp_extract(F.col("results_url"), r"/buscar/([^/?#]+)/([^/?#]+)", 2)
     found = links.select(F.col("offer_url").alias("url"), F.upper(F.nullif(m, F.lit(""))).alias("mode"),

@@ -115,6 +115,40 @@ def adaptive_grid_maps(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("class_id").cast("int"))
 
 
+def _classed_by_type(rows: DataFrame, ids: Sequence[str], scale_year: int) -> DataFrame:
+    """Price per m² and offer density of ``rows`` in long form, every year classed on ``scale_year``'s breaks."""
+    long = (rows.select("year", "type", *ids, F.col("nb_offers").alias("_n"), "price_m2", F.col("offers_km2").cast("double"))
+            .unpivot(["year", "type", *ids, "_n"], ["price_m2", "offers_km2"], "metric", "value").withColumnRenamed("_n", "nb_offers"))
+    return classify.with_classes(long, ["type", "metric"], "value", F.col("metric"),
+                                 breaks_from=long.where(F.col("year") == scale_year))
+
+
+def _sales_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated sales of houses and flats."""
+    return plans.validated_sales(spark, data_dir).where(F.col("type").isin(config.TYPE_HOUSE, config.TYPE_FLAT))
+
+
+def adaptive_grid_maps_by_type(spark: SparkSession, data_dir: str, nb_min: int = 3, scale_year: int = 2023) -> DataFrame:
+    """Houses and flats on adaptive grids of their own, with all years on one scale per type.
+
+    Leaves with fewer than ``nb_min`` offers are masked (class 0) but still count in the breaks.
+    """
+    leaves = cut_lineage(grids.adaptive_cells(_sales_by_type(spark, data_dir), grid_frame(spark, data_dir), ["year", "type"]))
+    classed = _classed_by_type(leaves, ["cell_size", "ix", "iy"], scale_year)
+    labels = [classify.class_label(F.col("class_id"), F.col("breaks"), m) for m in ("price_m2", "offers_km2")]
+    labelled = classed.withColumn("class_label", F.when(F.col("metric") == "price_m2", labels[0]).otherwise(labels[1]))
+    masked = classify.mask_low_support(labelled, nb_min, label_col="class_label")
+    return masked.select(F.col("year").cast("int"), "type", F.col("cell_size").cast("int"), F.col("ix").cast("bigint"),
+                         F.col("iy").cast("bigint"), "metric", F.col("nb_offers").cast("bigint"), "value", "class_id", "class_label")
+
+
+def tract_maps_by_type(spark: SparkSession, data_dir: str, nb_min: int = config.TRACT_NB_MIN, scale_year: int = 2023) -> DataFrame:
+    """Houses and flats per census tract, with all years on one scale per type."""
+    stats = cut_lineage(zone_stats(_sales_by_type(spark, data_dir), plans.tract_layer(spark, data_dir), nb_min, ("year", "type")))
+    return _classed_by_type(stats, ["zone_id"], scale_year).select(
+        F.col("year").cast("int"), "type", "zone_id", "metric", F.col("nb_offers").cast("bigint"), "value", "class_id")
+
+
 def make_grid(spark: SparkSession, data_dir: str, size: int = config.GRID_SIZE) -> DataFrame:
     """Every square of the regular grid over the municipal layer, numbered with corners."""
     return grids.make_grid(grid_frame(spark, data_dir), size).select(
@@ -259,6 +293,18 @@ def cross_year_grid_comparison(spark: SparkSession, data_dir: str, scale_year: i
                           F.col("nb_offers").cast("bigint"), "price_m2", F.col("class_id").cast("int"))
 
 
+def cross_year_offer_counts(spark: SparkSession, data_dir: str, scale_year: int = 2023) -> DataFrame:
+    """Offers per 2 km cell and year, classed and labelled on the counts of ``scale_year``."""
+    cells = cut_lineage(_grid_2000_price(spark, data_dir).select("year", "ix", "iy", "nb_offers"))
+    breaks = classify.exact_breaks(cells.where(F.col("year") == scale_year), [], "nb_offers", ends=True).select(
+        F.transform("breaks", lambda x: classify.round_break(x, "nb_offers")).alias("_all"))
+    inner = F.slice("_all", 2, config.NB_CLASSES - 1)
+    classed = cells.crossJoin(F.broadcast(breaks)).withColumn("class_id", classify.class_of(F.col("nb_offers"), inner))
+    label = classify.class_label(F.col("class_id"), inner, "nb_offers", low=F.col("_all")[0])
+    return classed.select(F.col("year").cast("int"), F.col("ix").cast("bigint"), F.col("iy").cast("bigint"),
+                          F.col("nb_offers").cast("bigint"), "class_id", label.alias("class_label"))
+
+
 def class_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells present in both years counted by their (2015 class, 2023 class) pair."""
     c = cross_year_grid_comparison(spark, data_dir)

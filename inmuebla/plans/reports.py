@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from inmuebla import config
 from inmuebla.functions.text import upper_folded
+from inmuebla.functions.dates import utc_day
 from inmuebla.operators import cleaning, ranking, zones
 from inmuebla.operators.components import connected_components
 from inmuebla.plans import cleaning as plans
@@ -194,7 +195,7 @@ def monthly_price_m2_by_municipality(spark: SparkSession, data_dir: str, year: i
     """A monthly price index per validated municipality: offers, ratio-of-means price per m² and
     the median of the offers' own price per m², by calendar month of the fetch (UTC)."""
     v = offer_m2(plans.validated(spark, data_dir, extra=("fetched_at",))).where(F.col("year") == year).withColumn(
-        "month", F.date_trunc("month", F.col("fetched_at")).cast("date"))
+        "month", F.trunc(utc_day("fetched_at"), "month"))
     keys = ["mun_reel", "month"]
     agg = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("avg_price"),
                                F.avg("surface_grnd").alias("avg_surf"))
@@ -333,7 +334,7 @@ def listing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in _PROFILED:
         col = F.col(c)
         aggs.append(F.count_if(col.isNull()).alias(f"{c}__null"))
-        aggs.append(F.count_if(F.trim(col) == "").alias(f"{c}__blank") if c in _STRINGS else zero.alias(f"{c}__blank"))
+        aggs.append(F.count_if(col.rlike(r"^\s*$")).alias(f"{c}__blank") if c in _STRINGS else zero.alias(f"{c}__blank"))
         s = sentinel(c)
         aggs.append(F.count_if(s).alias(f"{c}__sentinel") if s is not None else zero.alias(f"{c}__sentinel"))
         aggs.append(F.count_if(col.isNotNull() & ~col.rlike("[0-9]")).alias(f"{c}__unreadable")

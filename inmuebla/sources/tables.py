@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from inmuebla.functions.text import slug
 from inmuebla.operators.ranking import with_positions
-from inmuebla.session import table_path
+from inmuebla.session import table_path, write_through
 
 VERTEX = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 POLYGONS = T.ArrayType(T.ArrayType(T.ArrayType(VERTEX)))
@@ -130,13 +130,16 @@ def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = RAW
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
     """The 2015 extract as ``;``-separated text, every column a string, with its stored position.
 
-    With ``multiLine`` each file is read whole by one task, so the generated id counts rows
-    in file order; its low bits are the row index within the file.
+    With ``multiLine`` each file is read whole by one task, so the generated id counts rows in
+    file order; less the file's first id, it is the row index within the file. The rows are
+    written once with their ids, since a task may read several files.
     """
     df = (spark.read.schema(LEGACY_LISTINGS).option("header", True).option("sep", ";").option("multiLine", True)
           .csv(path))
-    return df.select("*", F.col("_metadata.file_path").alias("file_path"),
-                     (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("row_index"))
+    rows = write_through(df.select("*", F.col("_metadata.file_path").alias("file_path"),
+                                   F.monotonically_increasing_id().alias("_id")), "legacy_text")
+    first = rows.groupBy("file_path").agg(F.min("_id").alias("_first"))
+    return rows.join(first, "file_path").select(*df.columns, "file_path", (F.col("_id") - F.col("_first")).alias("row_index"))
 
 
 def read_gazetteer_names(spark: SparkSession, path: str) -> DataFrame:
