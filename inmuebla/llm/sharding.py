@@ -4,7 +4,7 @@ Documents with equal texts are linked. Labels start at random. In each round a g
 shard with most of its bytes among those with room left, and its documents elsewhere move there as
 far as the room goes: where more want in than fit, a hash decides. Since all members of a group are
 linked to each other, counts per (group, shard) carry everything a round needs, and a group with a
-third of all rows costs 24 rows. Documents without links move last and even out the sizes.
+third of all rows costs 24 rows. Small documents without links move last and even out the sizes.
 """
 
 from __future__ import annotations
@@ -60,20 +60,27 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 8, id_col: st
         F.col(id_col).alias("id"), (F.coalesce(F.octet_length(body), F.lit(0)) + 8).cast("long").alias("size"),
         F.coalesce(F.crc32(body), F.lit(0)).alias("text_crc32"), F.xxhash64(F.coalesce(body, F.lit("")), body.isNull()).alias("group"),
         hashed(F.lit("shard"), id_col).alias("place")), "sharded-documents")
-    capacity = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    every = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.coalesce(F.avg("size"), F.lit(0)).alias("mean")).first()
+    capacity = every.bytes / shards
     groups = write_through(rows.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "groups")
-    # Small groups are ranked, and so moved, as a whole; large ones document by document.
+    start = F.pmod("place", F.lit(shards)).cast("int")
+    # Small groups are ranked, and so moved, as a whole; large ones document by document. Ranks of
+    # linked documents lie in the lower half, so that these keep their places first.
     rank = F.when(F.col("members") > BLOCK_ROWS // 10, F.col("place")).otherwise(hashed("group"))
-    linked = rows.join(groups, "group").withColumn("rank", rank).drop("members").withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
-    linked = propagate(write_through(linked, "labels"), shards, capacity, rounds)
+    linked = rows.join(groups, "group").withColumn("rank", F.shiftright(rank, 1)).drop("members").withColumn("shard", start)
+    single = rows.join(groups, "group", "left_anti").withColumn("rank", F.shiftright("place", 1) + F.lit(2**62))
+    # Unlinked documents above twice the mean size stay where they start; the small ones even out the rest.
+    large = single.where(F.col("size") > 2 * every.mean).withColumn("shard", start)
+    room = capacity - (large.agg(F.sum("size")).first()[0] or 0) / shards
+    linked = propagate(write_through(linked, "labels"), shards, room, rounds).unionByName(large)
     # What a shard holds beyond its capacity joins the unlinked documents, which fill what is free.
-    held = write_through(running_total(linked, ["shard"], "rank", F.col("size"), "_ahead", ["place"]), "held")
+    held = write_through(running_total(write_through(linked, "placed-first"), ["shard"], "rank", F.col("size"), "_ahead", ["place"]), "held")
     fits = F.col("_ahead") + F.col("size") / 2 <= capacity
     kept = held.where(fits).drop("_ahead")
     free = _loads(kept, shards, capacity)
     edges = [sum(free[: s + 1]) for s in range(shards - 1)]
-    single = rows.join(groups, "group", "left_anti").withColumn("rank", F.col("place"))
-    pool = write_through(held.where(~fits).drop("_ahead", "shard").unionByName(single).withColumn("_all", F.lit(0)), "pool")
+    small = single.where(F.col("size") <= 2 * every.mean)
+    pool = write_through(held.where(~fits).drop("_ahead", "shard").unionByName(small).withColumn("_all", F.lit(0)), "pool")
     middle = F.col("_ahead") + F.col("size") / 2
     filled = (running_total(pool, ["_all"], "rank", F.col("size"), "_ahead", ["place"])
               .withColumn("shard", sum((F.when(middle >= e, 1).otherwise(0) for e in edges), F.lit(0))).drop("_all", "_ahead"))
