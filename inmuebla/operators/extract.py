@@ -155,11 +155,9 @@ def latest_per(df: DataFrame, key: str, order: Sequence[str] = ("fetched_at", "p
 
 
 def offer_pages(pages: DataFrame, source: str | None = None) -> DataFrame:
-    """Latest successful offer page per url (status 200 with html), optionally of one site."""
+    """Successful offer pages (status 200 with html), optionally of one site."""
     ok = pages.where((F.col("kind") == "offer") & (F.col("status") == 200) & F.col("html").isNotNull())
-    if source is not None:
-        ok = ok.where(F.col("source") == source)
-    return latest_per(ok, "url")
+    return ok if source is None else ok.where(F.col("source") == source)
 
 
 def parse_layout_a(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -287,6 +285,14 @@ def parse_offers(pages: DataFrame, source: str, extra: Sequence[str] = ()) -> Da
     return PARSERS[source](extract_fields(pages, {source: OFFER_FIELDS[source]}, keep), list(extra))
 
 
+def latest_offers(pages: DataFrame, source: str) -> DataFrame:
+    """The latest successful offer page of each url, as collector rows of one layout.
+
+    Pages are parsed before the latest is chosen, so no html is ever shuffled.
+    """
+    return latest_per(parse_offers(offer_pages(pages, source), source, ["fetched_at"]), "url")
+
+
 def result_links(pages: DataFrame) -> DataFrame:
     """One row per offer link on each results page, in document order, canonicalised."""
     raw = extract_fields(pages, RESULT_LINKS, ["page_id", "url"])

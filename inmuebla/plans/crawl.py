@@ -144,7 +144,7 @@ def result_counts(spark: SparkSession, data_dir: str, source: str | None = None)
 def result_page_counts(spark: SparkSession, data_dir: str, page_size: int = config.LAYOUT_B_PAGE_SIZE) -> DataFrame:
     """Each layout-B search's result count expanded into the results-page urls to fetch."""
     first = results_pages(spark, data_dir, "B").where(~F.col("url").contains("-pagina-"))
-    raw = X.extract_fields(X.latest_per(first, "url"), {"B": X.RESULT_COUNTS["B"]}, ["url"])
+    raw = X.latest_per(X.extract_fields(first, {"B": X.RESULT_COUNTS["B"]}, ["page_id", "url", "fetched_at"]), "url")
     counted = raw.select(F.col("url").alias("search_url"),
                          X.count_digits(F.col("count_text")).alias("result_count")).where(F.col("result_count").isNotNull())
     n_pages = (F.col("result_count") / F.lit(page_size)).cast("bigint") + 1
@@ -207,12 +207,12 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_layout_a_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest loaded layout-A offer page per url as a raw listing row."""
-    return X.parse_offers(X.offer_pages(pages(spark, data_dir), "A"), "A").select(*X.OFFER_COLUMNS)
+    return X.latest_offers(pages(spark, data_dir), "A").select(*X.OFFER_COLUMNS)
 
 
 def extract_layout_b_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest loaded layout-B offer page per url as a raw listing row."""
-    return X.parse_offers(X.offer_pages(pages(spark, data_dir), "B"), "B").select(*X.OFFER_COLUMNS)
+    return X.latest_offers(pages(spark, data_dir), "B").select(*X.OFFER_COLUMNS)
 
 
 def search_of_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def search_of_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_layout_c_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest loaded layout-C offer page per url, with mode and state from its search."""
-    offers = X.parse_offers(X.offer_pages(pages(spark, data_dir), "C"), "C").drop("estado")
+    offers = X.latest_offers(pages(spark, data_dir), "C").drop("estado")
     return offers.join(search_of_offers(spark, data_dir), "url", "left").select(*X.OFFER_COLUMNS, "mode")
 
 
@@ -240,11 +240,11 @@ def all_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b).unionByName(c)
 
 
-def _capture_flags(latest_ok: DataFrame) -> DataFrame:
+def _capture_flags(loaded: DataFrame) -> DataFrame:
     """``has_map`` and ``has_surface`` of loaded offer pages of every layout."""
     out = None
     for src in ("A", "B", "C"):
-        flags = X.parse_offers(latest_ok.where(F.col("source") == src), src).select("page_id", "has_map", "has_surface")
+        flags = X.parse_offers(loaded.where(F.col("source") == src), src).select("page_id", "has_map", "has_surface")
         out = flags if out is None else out.unionByName(flags)
     return out
 
@@ -253,10 +253,9 @@ def incomplete_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer urls whose latest capture has no page, no map, or neither surface."""
     offers = pages(spark, data_dir).where(F.col("kind") == "offer")
     fetches = offers.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
-    latest = X.latest_per(offers.select("page_id", "url", "source", "fetched_at", "status", "html"), "url")
-    ok = latest.where((F.col("status") == 200) & F.col("html").isNotNull())
-    flags = _capture_flags(ok)
-    out = (latest.drop("html").join(flags, "page_id", "left").join(fetches, "url")
+    latest = X.latest_per(offers.select("page_id", "url", "source", "fetched_at"), "url")
+    flags = _capture_flags(X.offer_pages(offers))
+    out = (latest.join(flags, "page_id", "left").join(fetches, "url")
            .select("url", "source",
                    F.col("has_map").isNull().alias("no_page"),
                    F.coalesce(~F.col("has_map"), F.lit(True)).alias("no_map"),
@@ -269,8 +268,9 @@ def resume_offer_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     links = discover_offer_links(spark, data_dir).groupBy("offer_url").agg(F.min("source").alias("source"))
     offers = pages(spark, data_dir).where(F.col("kind") == "offer")
     seen = offers.select(F.col("url").alias("offer_url")).distinct().withColumn("_seen", F.lit(True))
-    latest_ok = X.offer_pages(offers)
-    flags = _capture_flags(latest_ok).join(latest_ok.select("page_id", F.col("url").alias("offer_url"), "source"), "page_id")
+    loaded = X.offer_pages(offers)
+    latest = X.latest_per(loaded.select("page_id", "url", "source", "fetched_at"), "url")
+    flags = _capture_flags(loaded).join(latest.select("page_id", F.col("url").alias("offer_url"), "source"), "page_id")
     done_flags = flags.select("offer_url", (F.col("has_map") & ((F.col("source") != "A") | F.col("has_surface"))).alias("_complete"))
     status = links.join(seen, "offer_url", "left").join(done_flags, "offer_url", "left")
     reason = (F.when(F.col("_seen").isNull(), "never_fetched").when(F.col("_complete").isNull(), "failed")

@@ -105,6 +105,14 @@ def test_types_have_scales_of_their_own(spark, medium, job):
         assert (own.class_id == classes).all()
 
 
+@pytest.mark.parametrize("job", [crawl.extract_layout_a_offers, crawl.extract_layout_b_offers, crawl.extract_layout_c_offers,
+                                 crawl.incomplete_captures, crawl.resume_offer_collection, crawl.result_page_counts])
+def test_no_page_is_shuffled(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan()
+    above = [line for line in plan.toString().splitlines() if "html#" in line and ("Window" in line or "Join" in line or "Aggregate" in line)]
+    assert not above
+
+
 def test_page_jobs_run_where_workers_lack_the_package(small):
     """Another process in another folder, with the package on its own path but not on the workers'."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
