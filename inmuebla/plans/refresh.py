@@ -1,8 +1,8 @@
 """The scheduled rebuild: every stage from stored pages and extracts to maps and exports.
 
 Stages hand over through written tables in one run folder, so each stage reads a short plan
-from storage instead of recomputing its inputs, and a failed run restarts from the last
-written stage. The validated points feed every grid, zone map and export.
+from storage instead of recomputing its inputs. The validated points feed every grid, zone map
+and export.
 """
 
 from __future__ import annotations
