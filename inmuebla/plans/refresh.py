@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inmuebla.operators import cleaning, grids
+from inmuebla.operators import cleaning, extract as X, grids, harmonize
 from inmuebla.plans import cleaning as plans
 from inmuebla.plans import crawl, maps, reports
 from inmuebla.session import run_folder
@@ -88,3 +88,33 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
 
     counts = [(name, path, rows(name, path)) for name, path in written]
     return spark.createDataFrame(counts, "output string, path string, rows bigint")
+
+
+def collected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers of all stored pages as raw listing rows; ``row_seq`` is the page's number."""
+    pages = crawl.pages(spark, data_dir)
+    no_mode = F.lit(None).cast("string").alias("mode")
+    sites = [X.latest_offers(pages, s).select("*", no_mode) for s in ("A", "B")]
+    sites.append(X.latest_offers(pages, "C").drop("estado").join(crawl.search_of_offers(spark, data_dir), "url", "left"))
+    rows = None
+    for source, offers in zip("ABC", sites):
+        site = offers.withColumns({"source": F.lit(source), "row_seq": F.col("page_id")}).select(
+            *[F.col(f.name).cast(f.dataType) for f in tables.RAW_LISTINGS])
+        rows = site if rows is None else rows.unionByName(site)
+    return rows
+
+
+def validated_sales_from_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Carry offers from stored pages to validated sale points, with every stage written under ``out``."""
+    out = out or run_folder(spark, "collected_sales")
+
+    def stage(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        return spark.read.parquet(sinks.write_parquet(df, f"{out}/{name}", partition_by))
+
+    raw = stage("raw_listings", collected_listings(spark, data_dir))
+    listings = stage("harmonized_listings", harmonize.harmonize_listings(raw))
+    sales = cleaning.clean_validate(listings, plans.municipality_layer(spark, data_dir), cleaning.SALES)
+    points = sales.select("source", "row_seq", "url", "type", "price", "surface_grnd", "x", "y", "mun_reel",
+                          F.lit("Venta").alias("mode"))
+    return stage("validated_points", points, ("source", "mode")).select(
+        "source", "row_seq", "url", "type", "price", "surface_grnd", "x", "y", "mun_reel")

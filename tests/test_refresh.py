@@ -16,3 +16,15 @@ def test_refresh_outputs_match_jobs(spark, small, scratch):
     assert out["offer_links"] == crawl.discover_offer_links(spark, small).count()
     assert out["extracted_offers"] == crawl.all_offers(spark, small).count()
     assert out["attrition_report"] == out["validation_report"] == 4
+
+
+def test_sales_from_pages_reach_the_map(spark, medium, scratch):
+    from inmuebla.plans import crawl, refresh
+
+    points = refresh.validated_sales_from_pages(spark, medium, scratch).toPandas()
+    raw = spark.read.parquet(f"{scratch}/raw_listings").toPandas()
+    offers = crawl.all_offers(spark, medium).toPandas()
+    assert set(raw.row_seq) == set(offers.page_id) and len(raw) == len(offers)
+    assert 0 < len(points) < len(raw) and not points.duplicated(["source", "row_seq"]).any()
+    urls = dict(zip(raw.row_seq, raw.url))
+    assert all(urls[r.row_seq] == r.url for r in points.itertuples()) and points.mun_reel.notna().all()
