@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inmuebla.llm import (decontaminate, log_templates, mixing, ngram_quality, passages, personal_data, rule_quality,
+from inmuebla.llm import (decontaminate, inner_passages, log_templates, mixing, ngram_quality, passages, personal_data, rule_quality,
                           secrets, sharding, simhash)
 from inmuebla.session import table_path
 
@@ -55,8 +55,14 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph of 50 words or more that other documents repeat, exactly or nearly."""
-    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+    """Every passage of 50 words or more that other documents repeat.
+
+    Whole paragraphs are found if repeated exactly or nearly (``place`` is their line), and passages
+    inside other text if repeated word for word (``place`` is null). A copied paragraph can be both.
+    """
+    docs = _table(spark, data_dir, "documents")
+    inner = inner_passages.inner_passages(docs)
+    return passages.repeated_passages(docs).unionByName(inner, allowMissingColumns=True)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
