@@ -21,8 +21,7 @@ def _short_batches(spark: SparkSession) -> None:
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the rule ensemble takes for good ones."""
     _short_batches(spark)
-    scored = rule_quality.with_quality(docs, queries.quality_model(spark, docs, data_dir))
-    return scored.where("predicted = 1").select(docs.columns)
+    return rule_quality.keep_good(docs, queries.quality_model(spark, docs, data_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

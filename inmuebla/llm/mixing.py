@@ -152,12 +152,13 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str
     """The mixture itself: each document as often as it is taken, with its columns and ``mix_shard``.
 
     A hash deals each shard's rows into ``pieces``, so that no task holds a whole shard, and orders
-    them within each.
+    them within each. A column that is already called ``mix_shard`` is replaced.
     """
     _, plan = mixture_plan(docs, id_col=id_col, text=text, source=source, **options)
-    taken = _with_copies(docs, plan, docs[source], word_count(docs[text]), hashed(docs[id_col]))
-    columns = [docs[c] for c in docs.columns]
-    copies = taken.select(*columns, F.posexplode("copies").alias("_copy", "mix_shard"))
-    order = hashed(F.lit("order"), "_copy", id_col)
+    packed = docs.drop("mix_shard").select(F.struct("*").alias("document"))
+    body, place = F.col(f"document.{text}"), hashed(f"document.{id_col}")
+    taken = _with_copies(packed, plan, F.col(f"document.{source}"), word_count(body), place)
+    copies = taken.select("document", F.posexplode("copies").alias("copy", "mix_shard"))
+    order = hashed(F.lit("order"), "copy", f"document.{id_col}")
     dealt = copies.repartition("mix_shard", F.pmod(order, F.lit(pieces)))
-    return dealt.sortWithinPartitions("mix_shard", order).drop("_copy")
+    return dealt.sortWithinPartitions("mix_shard", order).select("document.*", "mix_shard")

@@ -128,3 +128,9 @@ def with_quality(docs: DataFrame, model: RuleModel, text: str = "text", threshol
     """
     scored = with_statistics(docs, text).withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop("_stats")
+
+
+def keep_good(docs: DataFrame, model: RuleModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
+    """The documents predicted good, with their own columns, whatever these are called."""
+    packed = docs.select(F.struct("*").alias("document"))
+    return with_quality(packed, model, f"document.{text}", threshold).where("predicted = 1").select("document.*")
