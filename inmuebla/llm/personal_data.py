@@ -1,10 +1,11 @@
 """Personal data: fixed formats, and unseen identifiers found by the contexts they share.
 
 Emails, IP addresses, card and phone numbers are matched by format. They then serve as seeds: each
-identifier-like token has two lexical patterns, its shape with the word before it and with the word
-after it. In a graph of patterns and tokens, Spark scores patterns by the confidence of the tokens
-they hold and tokens by their patterns, round after round. What a highly confident pattern holds
-counts as an identifier of the seeds' kind too.
+identifier-like token, or run of such tokens, has lexical patterns. Most are the words around it
+alone, so that trust passes from a seed to identifiers of any other form; two join its shape with one
+neighbouring word. In a graph of patterns and tokens, Spark scores patterns by the confidence of the
+tokens they hold and tokens by their patterns, round after round. What a highly confident pattern
+holds counts as an identifier of the seeds' kind too.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 
+#: Longer runs of tokens with digits are tables of numbers; their tokens stand alone.
+LONGEST_RUN = 40
+
 
 def _mails(text: str) -> Iterator[tuple[int, int]]:
     at, found = 0, None
@@ -74,30 +78,63 @@ def _key(*parts: str) -> int:
     return xxh3_64_intdigest("\0".join(parts).encode()) - 2**63
 
 
-def candidates(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds and other tokens with a digit or an at sign, with their two patterns."""
-    spans, taken = [(start, end, kind) for kind, start, end in seeds], sorted((s, e) for _, s, e in seeds)
-    at = 0
+def _contexts(before: list[str], after: list[str]) -> tuple[list[int], list[int]]:
+    """Patterns of two neighbouring words, and of one; words with digits are no context."""
+    before = [] if MARK.search("".join(before[-1:])) else [w for w in before if not MARK.search(w)]
+    after = [] if MARK.search("".join(after[:1])) else [w for w in after if not MARK.search(w)]
+    pairs = [("before", *before)] * (len(before) == 2) + [("after", *after)] * (len(after) == 2)
+    if before and after:
+        pairs.append(("around", before[-1], after[0]))
+    return [_key("words", *p) for p in pairs], [_key("word", side, *w) for side, w in (("before", before[-1:]), ("after", after[:1])) if w]
+
+
+def _tokens(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Spans of tokens with a digit or an at sign, and of runs of them; with the start of their run."""
+    def spans(run: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+        whole = len(run) > 1 and run[-1][1] - run[0][0] <= LONGEST_RUN
+        for start, end in run + [(run[0][0], run[-1][1])] * whole:
+            if end - start >= 6:
+                yield start, end, run[0][0] if whole else start
+
+    at, run, last = 0, [], None
     while mark := MARK.search(text, at):
         start = end = mark.start()
         while start > at and not text[start - 1].isspace():
             start -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
-        at = end
+        at, left, right = end, start, end
         while start < end and not text[start].isalnum():
             start += 1
         while end > start and not text[end - 1].isalnum():
             end -= 1
-        if end - start >= 6 and not any(s < end and start < e for s, e in taken):
-            spans.append((start, end, None))
+        free = end > start and not any(s < end and start < e for s, e in taken)
+        if run and not (free and left == last and text[left - 1] == " " and text[left:start] in ("", "(")):
+            yield from spans(run)
+            run = []
+        if free:
+            run.append((start, end))
+            # Punctuation ends a run; a closing bracket, as after an area code, does not.
+            last = right + 1 if text[end:right] in ("", ")") else None
+    if run:
+        yield from spans(run)
+
+
+def candidates(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
+    """Seeds and other identifier-like spans, with their patterns.
+
+    ``patterns`` are of two words, or of the shape and one word; ``weak`` ones are of one word only.
+    """
+    spans = [(start, end, start, kind) for kind, start, end in seeds]
+    spans += [(*span, None) for span in _tokens(text, sorted((s, e) for _, s, e in seeds))]
     rows = []
-    for start, end, kind in spans:
+    for start, end, run, kind in spans:
         form = shape(text[start:end])
-        before = re.findall(r"\w+", text[max(0, start - 40):start].lower())[-1:]
-        after = re.findall(r"\w+", text[end:end + 40].lower())[:1]
-        rows.append({"start": start, "end": end, "kind": kind, "token": _key(text[start:end]),
-                     "patterns": [_key("before", form, *before), _key("after", form, *after)]})
+        before = re.findall(r"\w+", text[max(0, start - 40):start].lower())[-2:]
+        after = re.findall(r"\w+", text[end:end + 40].lower())[:2]
+        pairs, weak = _contexts(before, after)
+        rows.append({"start": start, "end": end, "run": run, "kind": kind, "token": _key(text[start:end]), "weak": weak,
+                     "patterns": [_key("before", form, *before[-1:]), _key("after", form, *after[:1]), *pairs]})
     return rows
 
 
@@ -105,7 +142,8 @@ def _scan(id_type: pa.DataType):
     """One row per document: its spans of fixed formats, and the candidates."""
     span = [("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]
     base_type = pa.list_(pa.struct(span))
-    more_type = pa.list_(pa.struct([*span, ("token", pa.int64()), ("patterns", pa.list_(pa.int64()))]))
+    more_type = pa.list_(pa.struct([*span, ("run", pa.int64()), ("token", pa.int64()), ("patterns", pa.list_(pa.int64())),
+                                    ("weak", pa.list_(pa.int64()))]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,16 +162,20 @@ def _scan(id_type: pa.DataType):
 def confident_patterns(tokens: DataFrame, rounds: int = 3, min_tokens: int = 5, min_score: float = 0.8) -> DataFrame:
     """Patterns that hold identifiers of one kind: ``pattern``, ``kind``, ``score``.
 
-    ``tokens`` has ``token``, ``kind`` (null if unseen) and ``patterns``. A pattern counts from
-    ``min_tokens`` distinct tokens on, so copies of one document add nothing.
+    ``tokens`` has ``token``, ``kind`` (null if unseen), ``patterns`` and ``weak`` patterns. A pattern
+    counts from ``min_tokens`` distinct tokens on, so copies of one document add nothing. Weak ones
+    need twice as many, and pass no trust on below ``min_score``.
     """
-    edges = write_through(tokens.select("token", F.explode("patterns").alias("pattern")).distinct(), "pattern-edges")
-    sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_tokens)
+    every = [tokens.select("token", F.explode(c).alias("pattern"), F.lit(c == "weak").alias("weak")) for c in ("patterns", "weak")]
+    edges = write_through(every[0].unionByName(every[1]).distinct(), "pattern-edges")
+    sizes = (edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"), F.first("weak").alias("weak"))
+             .where(F.col("n") >= F.when(F.col("weak"), 2 * min_tokens).otherwise(min_tokens))
+             .select("pattern", "n", F.when(F.col("weak"), min_score).otherwise(min_score / 2).alias("_least")))
     seeds = write_through(tokens.where("kind is not null").select("token", "kind", F.lit(1.0).alias("trust")).distinct(), "seeds")
     trusted = seeds
     for _ in range(rounds):
         scores = (edges.join(trusted, "token").groupBy("pattern", "kind").agg(F.sum("trust").alias("_sum")).join(sizes, "pattern")
-                  .select("pattern", "kind", (F.col("_sum") / F.col("n")).alias("score")).where(F.col("score") >= min_score / 2))
+                  .where(F.col("_sum") >= F.col("_least") * F.col("n")).select("pattern", "kind", (F.col("_sum") / F.col("n")).alias("score")))
         scores = write_through(scores, "pattern-scores")
         doubt = F.exp(F.sum(F.log(1 - F.least("score", F.lit(0.99)))))
         held = edges.join(scores, "pattern").groupBy("token", "kind").agg((1 - doubt).alias("trust"))
@@ -151,18 +193,25 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text", *
     span = "start: long, end: long, kind: string"
     rows = write_through(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
         _scan(to_arrow_type(kind)), f"id {kind.simpleString()}, base array<struct<{span}>>, "
-        f"candidates array<struct<{span}, token: long, patterns: array<bigint>>>").withColumn("row", F.monotonically_increasing_id()), "identifiers")
+        f"candidates array<struct<{span}, run: long, token: long, patterns: array<bigint>, weak: array<bigint>>>").withColumn("row", F.monotonically_increasing_id()), "identifiers")
     tokens = rows.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
     good = confident_patterns(tokens, **options)
-    unseen = tokens.where("kind is null").drop("kind").withColumn("pattern", F.explode("patterns"))
-    best = (unseen.join(good, "pattern").groupBy("row", "start", "end").agg(F.max(F.struct("score", "kind")).alias("best"))
-            .groupBy("row").agg(F.collect_list(F.struct(F.col("best.kind").alias("kind"), "start", "end")).alias("found")))
+    unseen = tokens.where("kind is null").drop("kind").withColumn("pattern", F.explode(F.concat("patterns", "weak")))
+    best = (unseen.join(good, "pattern").groupBy("row", "run", "start", "end").agg(F.max(F.struct("score", "kind")).alias("best"))
+            .groupBy("row", "run").agg(F.collect_list(F.struct(F.col("best.kind").alias("kind"), "start", "end")).alias("spans"))
+            .groupBy("row").agg(F.flatten(F.collect_list(_widest(F.col("spans")))).alias("found")))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
     return rows.join(best, "row", "left").select(
         F.col("id").alias(id_col), F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("base"),
         in_order(F.coalesce("found", none)).alias("found"))
 
 
+def _widest(spans):
+    """The spans that lie in no wider one."""
+    return F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o["start"] <= s["start"]) & (o["end"] >= s["end"])
+                                               & (o["end"] - o["start"] > s["end"] - s["start"])))
+
+
 def in_order(spans):
     """Spans by kind in the order of ``KINDS``, then by start."""
     keyed = F.transform(spans, lambda s: F.struct(F.array_position(F.array(*[F.lit(k) for k in KINDS]), s["kind"]).alias("k"),

@@ -58,6 +58,20 @@ def test_shared_contexts_find_unseen_identifiers(spark):
             assert not found
 
 
+def test_contexts_find_identifiers_of_other_forms(spark):
+    rng = random.Random(17)
+    texts = [f"{prose(rng, 9)} call +1 (017) 555-{n} {prose(rng, 5)}" for n in range(1000, 1040)]
+    texts += [f"{prose(rng, 9)} write to {prose(rng, 1)}{n}@example.com {prose(rng, 5)}" for n in range(40)]
+    new = [("phone", "call", "555-123-4567"), ("phone", "call", "(555) 123-4568"), ("phone", "call", "555 123 4569"),
+           ("email", "write to", "ACC-99/1734-X"), ("email", "write to", "user_7731")]
+    others = [f"{prose(rng, 9)} room {n}-12-4567 {prose(rng, 5)}" for n in range(100, 140)]
+    first = len(texts)
+    texts += [f"{prose(rng, 9)} {words} {form} {prose(rng, 5)}" for _, words, form in new] + others
+    rows = {r.doc_id: r for r in personal_data.personal_data(documents(spark, texts)).collect()}
+    found = {i: [(s.kind, texts[i][s.start:s.end]) for s in r.found] for i, r in rows.items() if r.found}
+    assert found == {first + i: [(kind, form.lstrip("("))] for i, (kind, _, form) in enumerate(new)}
+
+
 def test_odd_rows(spark):
     texts = odd_texts(random.Random(16))
     rows = personal_data.personal_data(documents(spark, texts)).collect()
