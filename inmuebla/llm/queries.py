@@ -87,8 +87,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose template recurs in ten documents or more."""
-    return log_templates.template_lines(_table(spark, data_dir, "documents"))
+    """Lines whose template recurs in ten documents or more, and further copies of exactly repeated lines."""
+    return log_templates.recurring_lines(_table(spark, data_dir, "documents"))
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,22 @@ def test_drops_lines_that_differ_in_fields(spark):
         assert got[i] == (text if i >= 40 else "\n".join(c for n, c in enumerate(lines) if n != 1 and not (n == 3 and i < 12)))
 
 
+def test_recurring_field_values_stay_variable(spark):
+    texts = [f"Logged in as name{chr(97 + i)} from city{chr(97 + j)}" for i in range(20) for j in range(20)]
+    # A rarer template in the same leaf.
+    texts += [f"Logged in as guest until {word}" for word in prose(random.Random(23), 12).split()]
+    rows = log_templates.template_lines(documents(spark, texts)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    assert {r.template for r in rows if r.doc_id < 400} == {"Logged in as <*> from <*>"}
+
+
+def test_keeps_the_first_copy_of_repeated_lines(spark):
+    rng = random.Random(24)
+    line, alone = prose(rng, 9), prose(rng, 9)
+    docs = documents(spark, [prose(rng, 5), f"{prose(rng, 5)}\n{line}", f"{line}\n\n{prose(rng, 5)}\n{line}", f"{alone}\n\n{alone}"])
+    assert sorted(log_templates.recurring_lines(docs).collect()) == [(2, 0, line, 2), (2, 3, line, 2)]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts(random.Random(22)))
     assert log_templates.template_lines(docs).count() == 0
