@@ -91,14 +91,16 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float
     """One row per secret: the id, ``place`` (word number), ``value`` and the forest's ``score``.
 
     ``labelled`` holds findings with a 0/1 ``label``; without it, findings of plain nature are the
-    labels. If these are all alike, nothing is left to tell apart and no finding counts as a secret.
+    labels. If these are all alike, no forest can be trained: all findings but those without digits or
+    without letters are returned, with a null ``score``.
     Null and empty texts have no findings; repeated rows each have theirs.
     """
     known = dictionary(docs, text)
     found = write_through(with_features(findings(docs, id_col, text), known), "findings")
     model = train(plain_labels(found) if labelled is None else with_features(labelled, known))
     if model is None:
-        return found.select(F.col("id").alias(id_col), "place", "value", F.lit(0.0).alias("score")).limit(0)
+        kept = plain_labels(found).where("label is null or label = 1")
+        return kept.select(F.col("id").alias(id_col), "place", "value", F.lit(None).cast("double").alias("score"))
     scored = model.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found))
     return (scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= threshold)
             .select(F.col("id").alias(id_col), "place", "value", "score"))

@@ -30,6 +30,15 @@ def test_held_out_accuracy(spark):
         assert right >= 190
 
 
+def test_labels_of_one_kind_drop_no_secrets(spark):
+    # All keys are made up for the test.
+    rng = random.Random(25)
+    for line in ("API_KEY={}", 'token = "{}"'):
+        keys = [made_up_key(rng) for _ in range(20)]
+        rows = secrets.secrets(documents(spark, [f"{prose(rng, 5)} {line.format(key)}" for key in keys])).collect()
+        assert [r.value[-32:] for r in sorted(rows)] == keys and all(r.score is None for r in rows)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts(random.Random(24)))
     assert secrets.secrets(docs).count() == 0
