@@ -17,6 +17,9 @@ from inmuebla.llm.ngram_quality import let, words
 from inmuebla.session import write_through
 
 VALUE = r"[A-Za-z0-9+/_=.-]{16,}"
+
+#: A key-like run with what precedes it; the last run of a word takes the rest too.
+PIECE = f"(?s).*?{VALUE}+(?:(?!.*?{VALUE}).*)?"
 CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)"
 
 #: Labelled findings that the forest is trained on at most; a hash of the finding picks them.
@@ -29,9 +32,11 @@ FEATURES = ("length", "digits", "upper", "transitions", "covered", "path", "name
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every word with a key-like run of 16 characters or more, and its neighbours.
+    """Every key-like run of 16 characters or more, and its neighbours.
 
-    Columns: ``id``, ``place`` (word number from 0), ``word``, ``value``, ``before`` (two words), ``after``.
+    Columns: ``id``, ``place`` (word number from 0), ``word`` (the run's part of it), ``value``,
+    ``before``, ``after``. What stands before a run is the name it is assigned to in the same word, or
+    else, for a word's first run, the two words before.
     """
     def near(w):
         long = F.filter(F.transform(w, lambda word, i: F.when(F.length(word) >= 16, i)), lambda i: i.isNotNull())
@@ -40,7 +45,17 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> Dat
             F.coalesce(F.get(w, i + 1), F.lit("")).alias("after")))
 
     found = docs.select(F.col(id_col).alias("id"), F.explode(let(words(F.col(text)), near)).alias("f")).select("id", "f.*")
-    return found.withColumn("value", F.regexp_extract("word", VALUE, 0)).where("value != ''")
+    pieces = F.when(F.col("word").rlike(VALUE), F.regexp_extract_all("word", F.lit(PIECE), F.lit(0)))
+    runs = found.select("id", "place", "before", "after", F.posexplode(pieces).alias("_run", "word"))
+    runs = runs.withColumn("value", F.regexp_extract("word", VALUE, 0))
+    lead = F.left("word", F.position("value", "word") - 1)
+    # The name is near: a bounded part keeps the search linear in long words.
+    runs = runs.withColumn("_own", F.regexp_extract(F.right(lead, F.lit(80)), "[^,;&?{]*$", 0))
+    name = F.when(F.col("value").startswith("//"), "").otherwise(F.regexp_replace("_own", "[\"'`\\\\]+$", ""))
+    first = F.col("_run") == 0
+    return runs.select(
+        "id", "place", F.when(first, F.col("word")).otherwise(F.concat("_own", F.substr("word", F.length(lead) + 1))).alias("word"),
+        F.when(first & ~name.rlike("[=:]$"), F.col("before")).otherwise(name).alias("before"), "after", "value")
 
 
 def dictionary(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WORDS) -> list[str]:

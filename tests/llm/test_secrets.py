@@ -39,6 +39,16 @@ def test_labels_of_one_kind_drop_no_secrets(spark):
         assert [r.value[-32:] for r in sorted(rows)] == keys and all(r.score is None for r in rows)
 
 
+def test_every_run_of_a_word_is_a_finding(spark):
+    # All keys and addresses are made up for the test.
+    a, b, c = (made_up_key(random.Random(seed)) for seed in (26, 27, 28))
+    texts = [f'{{"color":"{a}","id":1,"secret":"{b}","note":"{c}"}}', f"see https://example.com/a/long/path?token={a}&x=1", f"{a}"]
+    found = secrets.with_features(secrets.findings(documents(spark, texts)), []).collect()
+    assert sorted((r.id, r.value, r.named, r.assigned, r.quoted) for r in found) == sorted([
+        (0, a, 0, 1, 1), (0, b, 1, 1, 1), (0, c, 0, 1, 1),
+        (1, "//example.com/a/long/path", 0, 0, 0), (1, f"token={a}", 1, 1, 0), (2, a, 0, 0, 0)])
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts(random.Random(24)))
     assert secrets.secrets(docs).count() == 0
