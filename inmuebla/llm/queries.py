@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inmuebla.llm import (decontaminate, inner_passages, log_templates, mixing, ngram_quality, passages, personal_data, rule_quality,
-                          secrets, sharding, simhash)
+from inmuebla.llm import (decontaminate, inner_passages, log_templates, mixing, ngram_quality, passages, personal_data, piece_encoding,
+                          rule_quality, secrets, sharding, simhash)
 from inmuebla.session import table_path
 
 
@@ -94,3 +96,15 @@ def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and tokens left in documents."""
     return secrets.secrets(_table(spark, data_dir, "documents"))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every text with the 32,000-piece model in the folder ``tokenizers`` (default: $TOKENIZER_DIR), and decode it.
+
+    ``n_bytes`` is where the source of the last piece ends: the length of the text.
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = piece_encoding.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return piece_encoding.decode(pieces, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.element_at("ends", -1), F.lit(0)).alias("n_bytes"))
