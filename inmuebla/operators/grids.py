@@ -178,3 +178,28 @@ def child_cells(points: DataFrame, frame: DataFrame, parent_size: float = config
                .where(F.col("_n") >= split_at).drop("_n"))
     return child.join(parents, ["parent_ix", "parent_iy"], "left_semi").select(
         "ix", "iy", "parent_ix", "parent_iy", "nb_points")
+
+
+def local_moran(cells: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the standard score ``z`` of ``value``, its mean ``lag`` over touching cells, and their product ``local_i``.
+
+    ``cells`` is a stored table of occupied cells, whose size is bounded by the area; at most eight
+    others touch a cell by a side or corner. ``cluster`` joins H or L for ``z`` and ``lag``: HL is a
+    high cell among low ones. Cells without neighbours have no ``lag``, and where all values of a
+    group are equal there are no scores.
+    """
+    group = Window.partitionBy(*by)
+    # The spread of equal values can be off zero by rounding, so it is only taken if they differ.
+    spread = F.when(F.min(value).over(group) < F.max(value).over(group), F.stddev_pop(value).over(group))
+    scored = cells.withColumn("z", (F.col(value) - F.avg(value).over(group)) / spread)
+    near = F.sequence(F.lit(-1), F.lit(1))
+    around = (scored.select(*by, F.col("ix").alias("_x"), F.col("iy").alias("_y"), F.col("z").alias("_z"))
+              .withColumn("_dx", F.explode(near)).withColumn("_dy", F.explode(near)).where("_dx <> 0 or _dy <> 0")
+              .groupBy(*by, (F.col("_x") + F.col("_dx")).alias("ix"), (F.col("_y") + F.col("_dy")).alias("iy"))
+              .agg(F.count(F.lit(1)).cast("int").alias("n_neighbors"), F.avg("_z").alias("lag")))
+
+    def sign(score):
+        return F.when(F.col(score) >= 0, "H").when(F.col(score) < 0, "L")
+
+    return (scored.join(around, [*by, "ix", "iy"], "left").withColumn("n_neighbors", F.coalesce("n_neighbors", F.lit(0)))
+            .withColumn("local_i", F.col("z") * F.col("lag")).withColumn("cluster", F.concat(sign("z"), sign("lag"))))
