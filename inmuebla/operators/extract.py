@@ -248,7 +248,8 @@ def parse_layout_c(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     last_seg = F.substring_index(F.regexp_replace(F.col("url"), r"[?#].*$", ""), "/", -1)
     return raw.select(
         "url", "page_id", *extra,
-        F.try_url_decode(last_seg).alias("id_offer"),
+        # Only percent codes are decoded: a plus sign is part of the id.
+        F.try_url_decode(F.replace(last_seg, F.lit("+"), F.lit("%2B"))).alias("id_offer"),
         F.lit(None).cast("string").alias("adress"),
         F.when(heading.contains(" - Col."), F.substring_index(heading, " - Col.", 1)).alias("type"),
         truncate(kept_chars_number(F.col("price_text"), "0-9.")).alias("price"),
@@ -302,6 +303,11 @@ def result_links(pages: DataFrame) -> DataFrame:
         canonical_link(F.col("_link"), F.col("results_url")).alias("offer_url"))
 
 
+def search_part(url: Column | str, part: int) -> Column:
+    """The mode (1) or state (2) of a layout-C search url, in capitals; null unless it has both."""
+    return F.upper(F.nullif(F.regexp_extract(url, r"/buscar/([^/?#]+)/([^/?#]+)", part), F.lit("")))
+
+
 def count_digits(c: Column) -> Column:
     """The first number of a text, with '.' and ',' thousands separators dropped."""
     token = F.nullif(F.regexp_extract(c, r"([0-9][0-9.,]*)", 1), F.lit(""))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from inmuebla import config
 from inmuebla.functions.html import Field, Sel
 from inmuebla.functions.text import path_segment, slug
-from inmuebla.operators import extract as X
-from inmuebla.session import write_through
+from inmuebla.operators import chains, extract as X
 from inmuebla.sources import tables
 
 
@@ -107,32 +106,14 @@ def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered page chains: from each first results page, follow next links through stored pages.
 
-    Seeds are results urls that no page links to as its next page. Each round extends every
-    chain by one page with an equi-join on the url; a chain stops at a url it already holds
-    or one that is not stored. Rounds continue until no chain grows, with no length cap; each
-    round is checkpointed, so lineage stays short and a lost executor costs one round.
+    Every stored results url that no page links to as its next one starts a chain, also one whose
+    fetches all failed. A chain stops at a url it already holds or one that is not stored.
     """
     nxt = X.latest_per(next_page_links(spark, data_dir).join(
         pages(spark, data_dir).select("page_id", "fetched_at"), "page_id"), "url").select("url", "next_url")
-    nxt = write_through(nxt)
     stored = pages(spark, data_dir).where((F.col("source") == "A") & (F.col("kind") == "results")).select("url").distinct()
-    targets = nxt.where(F.col("next_url").isNotNull()).select(F.col("next_url").alias("url")).distinct()
-    seeds = nxt.select("url").join(targets, "url", "left_anti")
-    frontier = write_through(seeds.select(F.col("url").alias("seed_url"), F.lit(1).alias("page_no"), "url",
-                                        F.array("url").alias("_seen")))
-    chains = frontier.select("seed_url", "page_no", "url")
-    while True:
-        step = (frontier.join(nxt, "url").where(F.col("next_url").isNotNull())
-                .join(stored.withColumnRenamed("url", "next_url"), "next_url", "left_semi")
-                .where(~F.array_contains("_seen", F.col("next_url")))
-                .select("seed_url", (F.col("page_no") + 1).alias("page_no"), F.col("next_url").alias("url"),
-                        F.array_append("_seen", F.col("next_url")).alias("_seen")))
-        step = write_through(step)
-        if step.limit(1).count() == 0:
-            break
-        chains = chains.unionByName(step.select("seed_url", "page_no", "url"))
-        frontier = step
-    return chains.select("seed_url", F.col("page_no").cast("int"), "url")
+    found = chains.ordered_chains(stored.join(nxt, "url", "left"), "url", "next_url")
+    return found.select(F.col("start").alias("seed_url"), F.col("place").cast("int").alias("page_no"), "url")
 
 
 def result_counts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -218,10 +199,8 @@ def extract_layout_b_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_of_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each layout-C offer url, the mode and state of a search that linked it."""
     links = X.result_links(results_pages(spark, data_dir, "C"))
-    m = F.regexp_extract(F.col("results_url"), r"/buscar/([^/?#]+)/([^/?#]+)", 1)
-    e = F.regexp_extract(F.col("results_url"), r"/buscar/([^/?#]+)/([^/?#]+)", 2)
-    found = links.select(F.col("offer_url").alias("url"), F.upper(F.nullif(m, F.lit(""))).alias("mode"),
-                         F.upper(F.nullif(e, F.lit(""))).alias("estado")).where(F.col("mode").isNotNull())
+    found = links.select(F.col("offer_url").alias("url"), X.search_part("results_url", 1).alias("mode"),
+                         X.search_part("results_url", 2).alias("estado")).where(F.col("mode").isNotNull())
     return found.groupBy("url").agg(F.min(F.struct("mode", "estado")).alias("_s")).select(
         "url", F.col("_s.mode").alias("mode"), F.col("_s.estado").alias("estado"))
 

@@ -86,7 +86,12 @@ def house_price_m2_grid(spark: SparkSession, data_dir: str, size: int = config.G
 
 def regular_grid_maps(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (2000, 1000)) -> DataFrame:
     """All eight metrics on regular grids of each size and year, classed per (year, size, metric)."""
-    cells = regular_cells(plans.validated_sales(spark, data_dir), grid_frame(spark, data_dir), sizes)
+    return classed_grid(plans.validated_sales(spark, data_dir), grid_frame(spark, data_dir), sizes)
+
+
+def classed_grid(sales: DataFrame, frame: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The rows of :func:`regular_grid_maps` for the given sales."""
+    cells = regular_cells(sales, frame, sizes)
     classed = _classed_long(cells, ["year", "cell_size", "ix", "iy"], ["year", "cell_size"])
     return classed.select(F.col("year").cast("int"), F.col("cell_size").cast("int"), F.col("ix").cast("bigint"),
                           F.col("iy").cast("bigint"), F.col("nb_offers").cast("bigint"), "metric", "value",

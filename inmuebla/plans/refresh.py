@@ -64,6 +64,8 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
     adaptive = grids.adaptive_cells(sales, frame, ["year"])
     save("adaptive_grid_maps", maps._classed_long(adaptive, ["year", "cell_size", "ix", "iy"], ["year"])
          .drop("breaks"), ("year", "metric"))
+    save("adaptive_grid_maps_by_type", maps.adaptive_grid_maps_by_type(spark, data_dir), ("year", "type", "metric"))
+    save("house_price_m2_grid", maps.house_price_m2_grid(spark, data_dir))
     for layer, nb_min in (("MUN", 50), ("TRACT", 5), ("COL", 5)):
         stats = maps.zone_stats(sales, zones.where(F.col("layer") == layer), nb_min)
         save(f"zone_maps_{layer.lower()}", maps.classify.with_classes(stats, ["year"], "price_m2", "price_m2")

@@ -30,23 +30,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
             .getOrCreate())
 
 
+#: The checkpoint folder of each Spark application in this process.
+_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a local master with no folder configured, a fresh temporary folder is created and
-    registered; a cluster must name a shared folder, since executors cannot see a local one.
+    On a local master with no folder configured, one fresh temporary folder serves the whole
+    application; a cluster must name a shared folder, since executors cannot see a local one.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    known = _roots.get(context.applicationId)
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    root = root or known or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="inmuebla-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if root != known:
+        context.setCheckpointDir(root)
+        _roots[context.applicationId] = root
     return root.rstrip("/")
 
 
