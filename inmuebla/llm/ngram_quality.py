@@ -14,16 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inmuebla.llm.order import SENT_IDS
 from inmuebla.session import write_through
 
 SPACE = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Documents that the trusted multinomial is estimated from at most; a hash of the id picks them.
-MAX_TRUSTED = 20_000
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it for each element."""
     return F.transform(F.array(value), body)[0]
@@ -77,12 +74,14 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int, id_col: st
                    smoothing: float = 1.0) -> list[float]:
     """Each bucket's log ratio of trusted to raw probability.
 
-    ``trusted`` holds ids of trusted documents, of which ``MAX_TRUSTED`` are used.
+    ``trusted`` holds the ids of trusted documents. All of their text counts, as all raw text does. Up to
+    ``SENT_IDS`` ids go to the documents; beyond that, both sides meet by id, with bucket numbers in place of texts.
     """
-    known = trusted.select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(MAX_TRUSTED).withColumn("_trusted", F.lit(1))
+    known = write_through(trusted.select(id_col).distinct().withColumn("_trusted", F.lit(1)), "trusted-ids")
     hashes = F.transform(words(F.col(text)), lambda w: F.xxhash64(w))
-    flagged = docs.select(id_col, hashes.alias("_hashes")).join(F.broadcast(known), id_col, "left")
-    counts = (flagged.select("_trusted", F.explode(ngram_buckets(F.col("_hashes"), buckets)).alias("bucket"))
+    grams = docs.select(id_col, hashes.alias("_hashes")).select(id_col, ngram_buckets(F.col("_hashes"), buckets).cast("array<int>").alias("_grams"))
+    flagged = grams.join(F.broadcast(known) if known.count() <= SENT_IDS else known, id_col, "left")
+    counts = (flagged.select("_trusted", F.explode("_grams").alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("trusted")))
     every = counts.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(write_through(counts, "bucket-counts"), "bucket", "left").fillna(0)
     rows = every.agg(F.sort_array(F.collect_list(F.struct("bucket", "trusted", "raw"))).alias("c"), F.sum("trusted").alias("t"), F.sum("raw").alias("r"))

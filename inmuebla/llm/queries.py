@@ -68,8 +68,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text statistics of every document, and whether it resembles documents of known quality."""
-    trusted = _table(spark, data_dir, "labels").where("quality = 1")
+    """Text statistics of every document, and whether it resembles good ones that are not held out."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1").where(~held_out())
     return ngram_quality.quality_rules(_table(spark, data_dir, "documents"), trusted)
 
 

@@ -1,5 +1,10 @@
+import math
 import random
 import re
+from collections import Counter
+
+import pytest
+from xxhash import xxh64_intdigest
 
 from inmuebla.llm import ngram_quality
 from tests.llm.rows import documents, odd_texts, prose
@@ -45,6 +50,35 @@ def test_keeps_what_resembles_trusted_text(spark):
     assert {r.doc_id: r.kept for r in rows} == {r.doc_id: r.kept for r in again}
 
 
+def buckets_of(text, buckets):
+    """Bucket numbers of all words and word pairs, by the hash function that Spark documents."""
+    def signed(data, seed=42):
+        value = xxh64_intdigest(data, seed)
+        return value - (value >> 63 << 64)
+
+    hashes = [signed(w.encode()) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    raw = [h.to_bytes(8, "little", signed=True) for h in [*hashes, 0]]
+    pairs = [signed(b, signed(a) % (1 << 64)) for a, b in zip(raw, raw[1:])]
+    return [h % buckets for h in hashes + pairs]
+
+
+@pytest.mark.parametrize("sent", [10**6, 3])
+def test_likelihood_ratio_counts_all_trusted_text(spark, monkeypatch, sent):
+    monkeypatch.setattr(ngram_quality, "SENT_IDS", sent)
+    rng, buckets = random.Random(21), 50
+    texts = odd_texts(rng)[:10] + [prose(rng, rng.randint(1, 60)) for _ in range(60)]
+    docs = documents(spark, texts)
+    trusted = docs.where("doc_id % 3 = 0")
+    raw, good = Counter(), Counter()
+    for i, text in enumerate(texts):
+        raw.update(buckets_of(text, buckets))
+        good.update(buckets_of(text, buckets) if i % 3 == 0 else [])
+    weight = [math.log((good[b] + 1) / (good.total() + buckets)) - math.log((raw[b] + 1) / (raw.total() + buckets)) for b in range(buckets)]
+    for r in ngram_quality.quality_rules(docs, trusted.union(trusted), buckets=buckets).collect():
+        own = buckets_of(texts[r.doc_id], buckets)
+        assert r.score == pytest.approx(sum(weight[b] for b in own) / len(own) if own else 0.0, abs=1e-9)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert ngram_quality.quality_rules(none, none).count() == 0
