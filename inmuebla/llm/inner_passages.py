@@ -54,7 +54,8 @@ def surroundings(words: np.ndarray, at: np.ndarray, min_words: int) -> np.ndarra
 def picked_windows(text: bytes | None, min_words: int = 50) -> tuple[np.ndarray, ...]:
     """The picked windows: number of the first word, start and end in code points, signed hash, surroundings.
 
-    A window that the text repeats is picked at its first place only.
+    A window that the text repeats is picked at each place, with the surroundings it has there. Where
+    a few words are repeated on and on, places a quarter of a passage apart are enough.
     """
     split, size = spaced_words(text), min_words // 2
     if len(split) < min_words:
@@ -63,7 +64,9 @@ def picked_windows(text: bytes | None, min_words: int = 50) -> tuple[np.ndarray,
     hashes = window_hashes(words, size)
     reach = np.lib.stride_tricks.sliding_window_view(hashes, min_words - size + 1)
     at = np.unique(reach.argmin(1) + np.arange(len(reach)))
-    at = np.sort(at[np.unique(hashes[at], return_index=True)[1]])
+    again = np.diff(hashes[at], prepend=hashes[at[:1]] ^ np.uint64(1)) == 0
+    part = (at - np.maximum.accumulate(np.where(again, 0, at))) // (size // 2)
+    at = at[~again | (np.diff(part, prepend=0) != 0)]
     chars = np.frombuffer(text, np.uint8)
     blank = (chars == 32) | ((chars >= 9) & (chars <= 13))
     edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
@@ -106,10 +109,10 @@ def inner_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     sent = F.broadcast(recurring) if recurring.count() <= SENT_IDS else recurring
     shared = write_through(windows.join(sent, "hash", "left_semi"), "shared-windows")
     # A shared window counts if more than it is shared: one of the longer windows around it.
-    longer = shared.select("row", "hash", "holder", F.posexplode("around").alias("shift", "longer")).where("longer != 0")
+    longer = shared.select("row", "at", "hash", "holder", F.posexplode("around").alias("shift", "longer")).where("longer != 0")
     keys = ["hash", "shift", "longer"]
     confirmed = longer.groupBy(*keys).agg(F.min("holder").alias("_low"), F.max("holder").alias("_high")).where("_low < _high").select(*keys)
-    shared = write_through(shared.drop("around").join(longer.join(confirmed, keys, "left_semi").select("row", "hash").distinct(), ["row", "hash"]),
+    shared = write_through(shared.drop("around").join(longer.join(confirmed, keys, "left_semi").select("row", "at").distinct(), ["row", "at"]),
                            "confirmed-windows")
     holders = (shared.groupBy("hash", "holder").agg(F.min("id").alias("id")).groupBy("hash")
                .agg(F.bit_xor("holder").alias("passage_id"), F.count(F.lit(1)).alias("n_documents"), F.min("id").alias("first")))

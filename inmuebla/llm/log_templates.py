@@ -4,7 +4,8 @@ The tree has a fixed depth: lines fall into leaves by their number of tokens and
 tokens, in which tokens with digits count as variable. In leaves that several documents reach, a
 token's share of the leaf's lines at its position tells constants from variable fields. Leaves can
 mix frequent and rare templates, so a line has one template for each level of share among its tokens:
-what is as frequent stays, and what is rarer is generalised. Lines of which a template recurs across
+what is as frequent stays, and what is rarer is generalised. All lines of a leaf share the leading
+tokens, so some of the others must be constant too. Lines of which a template recurs across
 documents are dropped: menus, notices, and generated text that differ in a name or a date only. So
 are further copies of a line that two documents or more hold exactly.
 """
@@ -34,7 +35,7 @@ def template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3, min
     """The lines to drop: the id, ``line`` number, ``template`` and in how many documents it recurs.
 
     A template counts from ``min_documents`` documents on, if at least ``min_constant`` of its tokens
-    are constant. Null, empty and blank lines are never dropped; rows that share an id count as one
+    are constant, and a third of those after the ``depth`` leading ones. Null, empty and blank lines are never dropped; rows that share an id count as one
     document.
     """
     lines = tree_lines(docs, depth, id_col, text)
@@ -49,16 +50,21 @@ def template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3, min
     constants = (tokens.where(~F.col("token").rlike("[0-9]")).groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("_count"))
                  .where(F.col("_count") >= min_documents).join(sent, "leaf").select("leaf", "place", "token", level))
     general = tokens.join(constants, ["leaf", "place", "token"], "left").groupBy("id", "line").agg(
-        F.array_sort(F.collect_list(F.struct("place", "token", "level"))).alias("t"), F.sort_array(F.collect_list("level")).alias("_levels"))
+        F.array_sort(F.collect_list(F.struct("place", "token", "level"))).alias("t"), F.sort_array(F.collect_list("level")).alias("_levels"),
+        F.sort_array(F.collect_list(F.when(F.col("place") >= depth, F.col("level")))).alias("_later"))
     # The levels at which enough tokens are constant: from that of the last token needed on.
     needed = F.greatest(F.ceil(min_constant * F.size("t")).cast("int"), F.lit(1))
-    cuts = general.where(F.size("_levels") >= needed).select(
-        "id", "line", "t", F.explode(F.array_distinct(F.slice("_levels", needed, F.size("_levels")))).alias("_cut"))
+    later = F.ceil((F.size("t") - depth) / 3).cast("int")
+    least = F.greatest(F.get("_levels", needed - 1), F.when(later > 0, F.get("_later", later - 1)).otherwise(0))
+    cuts = general.where((F.size("_levels") >= needed) & (F.size("_later") >= later)).withColumn("_least", least).select(
+        "id", "line", "t", F.explode(F.filter(F.array_distinct("_levels"), lambda level: level >= F.col("_least"))).alias("_cut"))
     template = F.transform("t", lambda t: F.when(t["level"] <= F.col("_cut"), t["token"]).otherwise(VARIABLE))
-    templates = write_through(cuts.select("id", "line", F.array_join(template, " ").alias("template")), "line-templates")
-    recurring = (templates.select("template", "id").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n_documents"))
-                 .where(F.col("n_documents") >= min_documents))
-    return _one_each(templates.join(recurring, "template"), F.struct("n_documents", "template"), id_col)
+    templates = write_through(cuts.select("id", "line", F.array_join(template, " ").alias("template")).withColumn("_key", F.xxhash64("template")), "line-templates")
+    recurring = write_through(templates.select("_key", "id").distinct().groupBy("_key").agg(F.count(F.lit(1)).alias("n_documents"))
+                              .where(F.col("n_documents") >= min_documents), "recurring-templates")
+    # Keys and counts have a fixed size, so they can go to the lines; a template that a third of all lines have is then no hot key.
+    sent = F.broadcast(recurring) if recurring.count() <= SENT_IDS else recurring
+    return _one_each(templates.join(sent, "_key"), F.struct("n_documents", "template"), id_col)
 
 
 def _one_each(found: DataFrame, rank, id_col: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Paragraphs that documents repeat, exactly or with small changes.
 
-Paragraphs are lines of at least ``min_words`` words. Each distinct one gets a MinHash signature over
+Paragraphs are lines of at least ``min_words`` words, and groups of shorter ones that follow each other.
+The words at the start of the lines tell where a group begins, so that the same lines are grouped alike in
+another text. Each distinct one gets a MinHash signature over
 its five-word shingles, cut into bands so short that a pair at the wanted similarity shares one
 almost surely. Paragraphs that collide in a band form clusters of candidates. Inside a cluster the
 exact Jaccard similarity of shingle sets decides on links, and the components of these links are the
@@ -48,18 +50,43 @@ def bands(hashes: np.ndarray) -> list[int]:
     return [xxh3_64_intdigest(band.tobytes(), seed=i) - 2**63 for i, band in enumerate(least)]
 
 
+def paragraphs(text: str, min_words: int) -> Iterator[tuple[int, int, int, list[bytes]]]:
+    """Number of the first line, start and end in code points, and words of each paragraph."""
+    def joined(run: list) -> Iterator[tuple[int, int, int, list[bytes]]]:
+        keys, group, size = [xxh3_64_intdigest(b" ".join(line[3][:3])) for line in run], [], 0
+        for i, line in enumerate(run):
+            begins = keys[i] < min(keys[max(0, i - 1):i] + keys[i + 1:i + 2], default=0)
+            if begins and size >= min_words:
+                yield group[0][0], group[0][1], group[-1][2], [w for part in group for w in part[3]]
+                group, size = [], 0
+            group.append(line)
+            size += len(line[3])
+        if size >= min_words:
+            yield group[0][0], group[0][1], group[-1][2], [w for part in group for w in part[3]]
+
+    at, run = 0, []
+    for place, line in enumerate(text.split("\n")):
+        words = spaced_words(line.encode())
+        if 0 < len(words) < min_words:
+            run.append((place, at, at + len(line), words))
+        else:
+            yield from joined(run)
+            run = []
+            if words:
+                yield place, at, at + len(line), words
+        at += len(line) + 1
+    yield from joined(run)
+
+
 def _split(min_words: int, id_type: pa.DataType):
     """The long paragraphs of each document with their place, span in code points, digest and bands."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
-                at = 0
-                for place, line in enumerate((text.as_py() or "").split("\n")):
-                    words = spaced_words(line.encode()) if len(line) >= 2 * min_words - 1 else []
-                    if len(words) >= min_words:
-                        rows.append((id_, place, at, at + len(line), xxh128_digest(b" ".join(words)), bands(shingles(words)), line))
-                    at += len(line) + 1
+                text = text.as_py() or ""
+                for place, start, end, words in paragraphs(text, min_words):
+                    rows.append((id_, place, start, end, xxh128_digest(b" ".join(words)), bands(shingles(words)), text[start:end]))
             types = [id_type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.string()]
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -106,7 +133,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                       text: str = "text") -> DataFrame:
     """One row per paragraph that at least two documents hold, exactly or nearly.
 
-    Columns: the id, ``place`` (line number from 0), ``start`` and ``end`` in code points,
+    Columns: the id, ``place`` (number of its first line, from 0), ``start`` and ``end`` in code points,
     ``passage_id``, ``n_documents`` and ``removed``: false only for the first copy, by id and place.
     Null and empty texts have no paragraphs; documents that share an id count as one.
     """

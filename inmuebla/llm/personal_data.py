@@ -89,14 +89,24 @@ def _contexts(before: list[str], after: list[str]) -> tuple[list[int], list[int]
 
 
 def _tokens(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Spans of tokens with a digit or an at sign, and of runs of them; with the start of their run."""
+    """Spans of tokens with a digit or an at sign, and of runs of them; with the start of their run.
+
+    ``taken`` spans, sorted, are left out.
+    """
     def spans(run: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
         whole = len(run) > 1 and run[-1][1] - run[0][0] <= LONGEST_RUN
         for start, end in run + [(run[0][0], run[-1][1])] * whole:
             if end - start >= 6:
                 yield start, end, run[0][0] if whole else start
 
-    at, run, last = 0, [], None
+    # Known spans without overlaps, so that one walk along both lists finds what is taken.
+    known: list[list[int]] = []
+    for start, end in taken:
+        if known and start <= known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
+    at, run, last, next_known = 0, [], None, 0
     while mark := MARK.search(text, at):
         start = end = mark.start()
         while start > at and not text[start - 1].isspace():
@@ -108,7 +118,9 @@ def _tokens(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int,
             start += 1
         while end > start and not text[end - 1].isalnum():
             end -= 1
-        free = end > start and not any(s < end and start < e for s, e in taken)
+        while next_known < len(known) and known[next_known][1] <= start:
+            next_known += 1
+        free = end > start and not (next_known < len(known) and known[next_known][0] < end)
         if run and not (free and left == last and text[left - 1] == " " and text[left:start] in ("", "(")):
             yield from spans(run)
             run = []

@@ -26,6 +26,12 @@ def test_drops_lines_that_differ_in_fields(spark):
         assert got[i] == (text if i >= 40 else "\n".join(c for n, c in enumerate(lines) if n != 1 and not (n == 3 and i < 12)))
 
 
+def test_keeps_lines_that_share_only_their_opening(spark):
+    rng = random.Random(25)
+    texts = [f"He went to {prose(rng, 3)}" for _ in range(60)] + [f"He went to {prose(rng, 1)}" for _ in range(60)]
+    assert log_templates.template_lines(documents(spark, texts)).count() == 0
+
+
 def test_recurring_field_values_stay_variable(spark):
     texts = [f"Logged in as name{chr(97 + i)} from city{chr(97 + j)}" for i in range(20) for j in range(20)]
     # A rarer template in the same leaf.

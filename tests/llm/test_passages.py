@@ -43,6 +43,23 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, best.values()))
 
 
+def test_near_copies_over_short_lines(spark):
+    rng = random.Random(19)
+    passage = [prose(rng, rng.randint(8, 20)) for _ in range(30)]
+    texts = []
+    for _ in range(2):
+        lines = [prose(rng, rng.randint(5, 20)) for _ in range(rng.randint(3, 9))]
+        changed = [" ".join([*line.split()[:-1], "other"]) if i % 6 == 0 else line for i, line in enumerate(passage)]
+        texts.append("\n".join([*lines, *(changed if texts else passage), prose(rng, 9)]))
+    texts.append("\n".join(prose(rng, 12) for _ in range(40)))
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    for number in (0, 1):
+        found = [r for r in rows if r.doc_id == number]
+        assert sum(len(texts[number][r.start:r.end].split()) for r in found) > 0.6 * sum(len(line.split()) for line in passage)
+        assert all(r.removed == (number == 1) for r in found)
+    assert all(r.doc_id < 2 for r in rows)
+
+
 def test_odd_rows(spark):
     texts = odd_texts(random.Random(18))
     rows = passages.repeated_passages(documents(spark, texts)).collect()

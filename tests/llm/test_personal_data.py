@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from inmuebla.llm import personal_data
 from tests.llm.rows import documents, odd_texts, prose
@@ -77,3 +78,16 @@ def test_odd_rows(spark):
     rows = personal_data.personal_data(documents(spark, texts)).collect()
     assert len(rows) == len(texts) and not any(r.base or r.found for r in rows)
     assert personal_data.personal_data(documents(spark, [])).count() == 0
+
+
+def test_many_known_spans_take_linear_time():
+    def seconds(n):
+        # Made-up addresses.
+        text = " ".join(f"name{i}@mail{i}.test" for i in range(n))
+        found = personal_data.fixed_formats(text)
+        start = time.process_time()
+        personal_data.candidates(text, found)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 12 * seconds(10_000)
