@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from xxhash import xxh3_64_intdigest, xxh128_digest
 
+from inmuebla.llm.inner_passages import window_hashes
 from inmuebla.llm.order import meeting_blocks
 from inmuebla.llm.words import spaced_words
 from inmuebla.operators.components import connected_components
@@ -41,7 +42,7 @@ _OFFSETS = _RANDOM.integers(0, 2**63, (BANDS * BAND_ROWS, 1), np.uint64)
 
 def shingles(words: list[bytes], size: int = 5) -> np.ndarray:
     """Hashes of all word shingles, repeats included; fewer words form one shingle."""
-    return np.array([xxh3_64_intdigest(b" ".join(words[i:i + size])) for i in range(max(1, len(words) - size + 1))], np.uint64)
+    return window_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), min(size, len(words)))
 
 
 def bands(hashes: np.ndarray) -> list[int]:

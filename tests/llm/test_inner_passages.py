@@ -47,7 +47,7 @@ def test_every_copy_inside_one_document(spark):
 def test_one_word_over_and_over(spark):
     rows = inner_passages.inner_passages(documents(spark, ["na " * 5000, "so " + "na " * 3001])).collect()
     assert sorted((r.doc_id, r.n_documents) for r in rows) == [(0, 2), (1, 2)]
-    assert all(r.end - r.start > 8900 for r in rows)
+    assert all(r.end - r.start > 8800 for r in rows)  # the shorter run, less half a passage at either end
 
 
 def test_odd_rows(spark):
