@@ -70,12 +70,13 @@ def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
 
 
-def write_through(df: DataFrame, job: str = "stage") -> DataFrame:
+def write_through(df: DataFrame, job: str = "stage", compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the checkpoint root and read it back.
 
     Like a checkpoint this cuts the lineage, and the reread table is sized by its files, so
-    iterative jobs do not carry ever-growing size estimates from round to round.
+    iterative jobs do not carry ever-growing size estimates from round to round. ``compression``
+    names another codec than the session's, for tables that hold much text.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
