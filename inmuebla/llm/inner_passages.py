@@ -102,7 +102,7 @@ def inner_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     kind = docs.schema[id_col].dataType
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text).cast("binary").alias("text"))
     windows = write_through(source.mapInArrow(_scan(min_words), f"row long, id {kind.simpleString()}, at long, start long, end long, hash long, around array<int>")
-                            .withColumn("holder", F.xxhash64("id")), "picked-windows")
+                            .withColumn("holder", F.xxhash64("id")), "picked-windows", "zstd")
     recurring = write_through(windows.groupBy("hash").agg(F.min("holder").alias("_low"), F.max("holder").alias("_high"))
                               .where("_low < _high").select("hash"), "recurring-windows")
     # Up to a stated size the hashes go to the windows; beyond it both sides are shuffled.

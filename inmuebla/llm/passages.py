@@ -141,7 +141,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     kind = docs.schema[id_col].dataType
     rows = write_through(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
         _split(min_words, to_arrow_type(kind)),
-        f"id {kind.simpleString()}, place int, start long, end long, digest binary, bands array<long>, line string"), "paragraphs")
+        f"id {kind.simpleString()}, place int, start long, end long, digest binary, bands array<long>, line string"), "paragraphs", "zstd")
     distinct = write_through(rows.groupBy("digest").agg(F.first("bands").alias("bands")).withColumn("node", F.monotonically_increasing_id()),
                              "distinct-paragraphs")
     keys = distinct.select("node", F.explode("bands").alias("key"))
