@@ -50,7 +50,7 @@ TYPE_HOUSE = "Casa en Venta"
 ACCENTED = "áéíóúñüÁÉÍÓÚÑÜ"
 PLAIN = "aeiounuAEIOUNU"
 
-# Seven-municipality study strip of the original analysis (accents folded).
+# A study strip of seven municipalities for transect_listings (accents folded).
 TRANSECT = [
     "Cuauhtemoc",
     "Gustavo A Madero",
@@ -67,7 +67,7 @@ LEGACY_MUNICIPALITY_ALIASES = {
     "Ecatepec": "Ecatepec de Morelos",
 }
 
-# Optional neighbourhood recodes of the original analysis: a colonia starting with the
+# Optional neighbourhood recodes of Mexico City: a colonia starting with the
 # first text is replaced by the second. Off by default; pass them to normalize_place_names.
 CDMX_COLONIA_RECODES = [
     ("CENTRO DE LA CIUDAD DE MEXICO", "CENTRO"),
