@@ -140,3 +140,33 @@ def polygon_bounds(polygons: Column) -> tuple[Column, Column, Column, Column]:
     xs = F.transform(verts, lambda v: v["x"])
     ys = F.transform(verts, lambda v: v["y"])
     return F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
+
+
+def _edge_in_box(e: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """Signed area between an edge and the lower side of a box, counting only what lies in the box."""
+    x1, y1, x2, y2 = e["x1"] - xmin, e["y1"] - ymin, e["x2"] - xmin, e["y2"] - ymin
+    width, height = xmax - xmin, ymax - ymin
+
+    def clamp(value, limit):
+        return F.greatest(F.lit(0.0), F.least(limit, value))
+
+    slope = F.when(x1 != x2, (y2 - y1) / (x2 - x1)).otherwise(0.0)
+    a, b = clamp(x1, width), clamp(x2, width)
+    # The part of the edge above or below the box's width, from y_a to y_b; ends inside keep their exact y.
+    ya, yb = F.when(a == x1, y1).otherwise(y1 + (a - x1) * slope), F.when(b == x2, y2).otherwise(y1 + (b - x1) * slope)
+    low, high = F.least(ya, yb), F.greatest(ya, yb)
+    low_in, high_in = clamp(low, height), clamp(high, height)
+    above = F.greatest(F.lit(0.0), high - F.greatest(low, height))
+    mean = F.when(high > low, ((high_in - low_in) * (low_in + high_in) / 2 + above * height) / (high - low)).otherwise(low_in)
+    return F.when(a == b, 0.0).otherwise((b - a) * mean)
+
+
+def area_in_box(polygons: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """Area that a polygon and an upright box have in common; the direction of rings doesn't matter."""
+    def ring_area(ring):
+        return F.abs(F.aggregate(_ring_edges(ring), F.lit(0.0), lambda acc, e: acc + _edge_in_box(e, xmin, ymin, xmax, ymax)))
+
+    def part_area(part):
+        return F.aggregate(F.transform(part, lambda ring, i: F.when(i == 0, 1.0).otherwise(-1.0) * ring_area(ring)), F.lit(0.0), lambda acc, a: acc + a)
+
+    return F.aggregate(F.transform(polygons, part_area), F.lit(0.0), lambda acc, a: acc + a)

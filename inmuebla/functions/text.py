@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,20 @@ def upper_folded(c: Column) -> Column:
     return fold_accents(F.upper(c))
 
 
+def plain_lower(text: str) -> str:
+    """Lower case without accents of any kind."""
+    return "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
+
+
+#: Lower-case Latin letters with accents, and the plain letters under them.
+_MARKED = {c: plain_lower(c) for c in map(chr, range(0xE0, 0x250)) if c.islower() and plain_lower(c) != c}
+
+
+def without_accents(c: Column) -> Column:
+    """:func:`plain_lower` for Latin text, also where accents are characters of their own."""
+    return F.translate(F.regexp_replace(F.lower(c), r"\p{M}+", ""), "".join(_MARKED), "".join(_MARKED.values()))
+
+
 def slug(c: Column) -> Column:
     """Lower case, accents folded, runs of white space turned into '-'."""
     return F.regexp_replace(fold_accents(F.lower(F.trim(c))), r"\s+", "-")

@@ -132,6 +132,22 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.when(F.col("source") == "legacy", 2015).otherwise(2023).cast("int"))
 
 
+#: A number directly before "m² de terreno", in any case and spacing.
+LAND_SURFACE = r"(?iU)([0-9.,]+)\s*m[²2]\s+de\s+terreno"
+
+
+def fill_described_surfaces(listings: DataFrame) -> DataFrame:
+    """Fill a null ``surface_grnd`` from the first land surface that the description names.
+
+    Adds ``surface_from``: ``description`` where it was filled, else ``listing``. Commas group
+    digits; what is no number without them is passed over.
+    """
+    named = F.transform(F.regexp_extract_all("desc_good", F.lit(LAND_SURFACE), F.lit(1)), lambda run: F.replace(run, F.lit(","), F.lit("")).try_cast("double"))
+    filled = F.coalesce("surface_grnd", F.get(F.filter(named, lambda number: number.isNotNull()), F.lit(0)))
+    source = F.when(F.col("surface_grnd").isNull() & filled.isNotNull(), "description").otherwise("listing")
+    return listings.withColumns({"surface_grnd": filled, "surface_from": source})
+
+
 def clean_listings(listings: DataFrame, r: CleaningRules = SALES) -> DataFrame:
     """Steps 1 to 10: the cleaned offers, before any location check, with x, y and year."""
     passed = (listings

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inmuebla import config
+from inmuebla.functions import geo
 
 # Additive sums kept per cell; every market metric is a ratio of them.
 PARTIAL_SUMS = ["nb_offers", "sum_price", "sum_surf", "n_ter", "n_dep", "n_cas"]
@@ -203,3 +204,49 @@ def local_moran(cells: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
 
     return (scored.join(around, [*by, "ix", "iy"], "left").withColumn("n_neighbors", F.coalesce("n_neighbors", F.lit(0)))
             .withColumn("local_i", F.col("z") * F.col("lag")).withColumn("cluster", F.concat(sign("z"), sign("lag"))))
+
+
+def smoothed(points: DataFrame, frame: DataFrame, size: float, reach: float, by: Sequence[str] = ()) -> DataFrame:
+    """Price per m² and offer density at the centre of every square that has an offer within ``reach``.
+
+    An offer at distance d counts with the weight (1 - d²/reach²)². Every offer goes to the squares it
+    reaches, a number that ``size`` and ``reach`` bound, and sums are formed before the shuffle, so a
+    place with many offers costs one row per task.
+    """
+    nx, ny = _counts(size)
+    rows = points.select(*by, "x", "y", "price", "surface_grnd").crossJoin(F.broadcast(frame.select("x0", "y0", nx.alias("_nx"), ny.alias("_ny"))))
+
+    def reached(value, count):
+        """Numbers of the squares whose centres are at most ``reach`` away along one axis."""
+        first = F.greatest(F.ceil((value - reach) / size - 0.5), F.lit(0))
+        last = F.least(F.floor((value + reach) / size - 0.5), count - 1)
+        return F.when(first <= last, F.sequence(first, last))
+
+    rows = (rows.withColumn("ix", F.explode(reached(F.col("x") - F.col("x0"), F.col("_nx"))))
+            .withColumn("iy", F.explode(reached(F.col("y") - F.col("y0"), F.col("_ny")))))
+    dx = F.col("x") - F.col("x0") - (F.col("ix") + 0.5) * size
+    dy = F.col("y") - F.col("y0") - (F.col("iy") + 0.5) * size
+    near = rows.withColumn("_d2", dx * dx + dy * dy).where(F.col("_d2") < float(reach) ** 2)
+    weight = F.pow(1 - F.col("_d2") / float(reach) ** 2, 2)
+    return (near.withColumn("_w", weight).groupBy(*by, "ix", "iy")
+            .agg(F.count(F.lit(1)).alias("n_offers"), F.try_divide(F.sum(F.col("_w") * F.col("price")), F.sum(F.col("_w") * F.col("surface_grnd"))).alias("price_m2"),
+                 (F.sum("_w") / (math.pi * reach ** 2 / 3) * 1e6).alias("offers_km2")))
+
+
+def zone_overlaps(zones: DataFrame, frame: DataFrame, size: float, least: float = 1.0) -> DataFrame:
+    """Zones and squares with more than ``least`` m² in common: ``zone_id, ix, iy, overlap_m2`` and both shares."""
+    nx, ny = _counts(size)
+    rows = zones.select("zone_id", "polygons", "area_m2", "xmin", "ymin", "xmax", "ymax").crossJoin(
+        F.broadcast(frame.select("x0", "y0", nx.alias("_nx"), ny.alias("_ny"))))
+
+    def met(low, high, count):
+        first, last = F.greatest(F.floor(low / size), F.lit(0)), F.least(F.floor(high / size), count - 1)
+        return F.when(first <= last, F.sequence(first, last))
+
+    rows = (rows.withColumn("ix", F.explode(met(F.col("xmin") - F.col("x0"), F.col("xmax") - F.col("x0"), F.col("_nx"))))
+            .withColumn("iy", F.explode(met(F.col("ymin") - F.col("y0"), F.col("ymax") - F.col("y0"), F.col("_ny")))))
+    left, low = F.col("x0") + F.col("ix") * float(size), F.col("y0") + F.col("iy") * float(size)
+    common = geo.area_in_box(F.col("polygons"), left, low, left + float(size), low + float(size))
+    return (rows.withColumn("overlap_m2", common).where(F.col("overlap_m2") > least)
+            .select("zone_id", "ix", "iy", "overlap_m2", (F.col("overlap_m2") / F.col("area_m2")).alias("share_of_zone"),
+                    (F.col("overlap_m2") / float(size) ** 2).alias("share_of_cell")))

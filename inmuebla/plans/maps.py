@@ -332,6 +332,19 @@ def grid_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("price_m2_2023"), F.col("price_m2_2015")).alias("ratio"))
 
 
+def smoothed_price_map(spark: SparkSession, data_dir: str, size: int = 1000, reach: float = 2000) -> DataFrame:
+    """Price per m² and offer density as a continuous surface, per year and square with an offer within ``reach`` metres."""
+    sales = plans.validated_sales(spark, data_dir)
+    return grids.smoothed(sales, grid_frame(spark, data_dir), size, reach, ["year"]).select(
+        F.col("year").cast("int"), F.col("ix").cast("bigint"), F.col("iy").cast("bigint"), "n_offers", "price_m2", "offers_km2")
+
+
+def tract_grid_overlaps(spark: SparkSession, data_dir: str, size: int = config.GRID_SIZE) -> DataFrame:
+    """The area that each census tract and grid square share, to carry figures from one to the other."""
+    return grids.zone_overlaps(plans.tract_layer(spark, data_dir), grid_frame(spark, data_dir), size).select(
+        "zone_id", F.col("ix").cast("bigint"), F.col("iy").cast("bigint"), "overlap_m2", F.col("share_of_zone").alias("share_of_tract"), "share_of_cell")
+
+
 def top_dense_cells(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` adaptive-grid leaves with the highest offer density per year (a top-k report)."""
     leaves = adaptive_cells(spark, data_dir)

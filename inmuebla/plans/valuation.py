@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inmuebla import config
 from inmuebla.functions import geo
-from inmuebla.operators import cleaning, grids, neighbors, regression, zones
+from inmuebla.functions.text import plain_lower, without_accents
+from inmuebla.operators import cleaning, grids, neighbors, regression, resampling, zones
 from inmuebla.plans import cleaning as plans
 from inmuebla.plans import maps
-from inmuebla.session import cut_lineage, write_through
+from inmuebla.session import cut_lineage, run_folder, write_through
+from inmuebla.sources import sinks
+
+#: Amenities whose effect on prices is measured by default.
+AMENITIES = ("alberca", "elevador", "jardín", "terraza", "vigilancia", "estacionamiento", "cisterna")
 
 
 def comparable_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -77,3 +85,65 @@ def recovered(cleaned: DataFrame, muns: DataFrame, tolerance: float = config.TOL
     best = F.min(F.struct("_d", "zone_id", "mun_reel")).alias("_zone")
     return (near.groupBy("source", "row_seq", "year", "municipio", "price", "x", "y").agg(best)
             .select("source", "row_seq", "year", "municipio", F.col("_zone.mun_reel").alias("mun_reel"), "price", "x", "y"))
+
+
+def sales_with_described_surfaces(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Validated sales, also of offers that state their land surface only in the description.
+
+    The whole stock is cleaned again, since filled surfaces take part in finding copies. The points
+    are written under ``out`` (a new run folder by default), per source and mode.
+    """
+    listings = cleaning.fill_described_surfaces(plans.cleaning_input(spark, data_dir))
+    sales = cleaning.clean_validate(listings, plans.municipality_layer(spark, data_dir), cleaning.SALES)
+    columns = ["source", "row_seq", "year", "type", "price", "surface_grnd", "surface_from", "x", "y", "mun_reel"]
+    path = sinks.write_parquet(sales.select(*columns, F.lit("Venta").alias("mode")), f"{out or run_folder(spark, 'described_surfaces')}/validated_points", ("source", "mode"))
+    return spark.read.parquet(path).select(*columns)
+
+
+def amenity_premiums(spark: SparkSession, data_dir: str, words: Sequence[str] = AMENITIES, year: int = 2023) -> DataFrame:
+    """What each amenity that descriptions name adds to the asking price of otherwise equal offers."""
+    sales = plans.validated(spark, data_dir).where((F.col("year") == year) & F.col("type").isNotNull() & F.col("desc_good").isNotNull())
+    return premiums(sales, words)
+
+
+def premiums(sales: DataFrame, words: Sequence[str]) -> DataFrame:
+    """The fit behind :func:`amenity_premiums`: one row per word with ``n_with`` and the price ``factor``.
+
+    A word counts once per offer, in any case and with or without accents, if no letter or digit
+    touches it. ``factor`` is null where the offers don't determine it.
+    """
+    text = without_accents(F.col("desc_good"))
+    named = {f"word_{i}": text.rlike(rf"(?<![\p{{L}}\p{{Nd}}]){re.escape(plain_lower(word))}(?![\p{{L}}\p{{Nd}}])").cast("double") for i, word in enumerate(words)}
+    rows = write_through(sales.select("mun_reel", "type", F.log(F.col("price") / F.col("surface_grnd")).alias("price_m2"), F.log("surface_grnd").alias("surface"),
+                                      *[has.alias(name) for name, has in named.items()]), "amenity-rows")
+    fit = regression.group_effects(rows, ["mun_reel", "type"], "price_m2", ["surface", *named])
+    counts = rows.agg(*[F.count_if(F.col(name) > 0).alias(name) for name in named])
+    each = F.array(*[F.struct(F.lit(word).alias("amenity"), F.col(name).alias("n_with"), F.exp(F.lit(fit.values[name]).cast("double")).alias("factor"))
+                     for name, word in zip(named, words)])
+    return counts.select(F.inline(each))
+
+
+def price_change_confidence(spark: SparkSession, data_dir: str, before: int = 2015, after: int = 2023, nb_min: int = config.MUN_NB_MIN) -> DataFrame:
+    """Price change per municipality where offers lie, with the 95% bootstrap interval of the ratio."""
+    layer = plans.municipality_layer(spark, data_dir)
+    sales = plans.validated_sales(spark, data_dir).where(F.col("year").isin(before, after))
+    located = write_through(zones.points_in_zones(sales, layer).select("zone_id", "year", "source", "row_seq", "price", "surface_grnd"), "located-sales")
+    names = zones.broadcast_if_small(layer.select("zone_id", "name"))
+    return change_interval(located, before, after, nb_min).join(names, "zone_id").select(
+        "zone_id", "name", f"n_{before}", f"n_{after}", "ratio", "low", "high", "change")
+
+
+def change_interval(located: DataFrame, before: int, after: int, nb_min: int) -> DataFrame:
+    """The intervals of :func:`price_change_confidence`, for stored offers with the ``zone_id`` they lie in."""
+    def ratio(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Price per m² after over before, from one row of sums per year."""
+        m2 = [F.max(F.when(F.col("year") == y, F.try_divide("price", "surface_grnd"))) for y in (after, before)]
+        return rows.groupBy(*by).agg(F.try_divide(*m2).alias("ratio"), *[F.max(F.when(F.col("year") == y, F.col("n"))).alias(f"n_{y}") for y in (before, after)])
+
+    sums = located.groupBy("zone_id", "year").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"), F.sum("surface_grnd").alias("surface_grnd"))
+    found = ratio(sums.where(F.col("n") >= nb_min), ["zone_id"]).where(F.col(f"n_{before}").isNotNull() & F.col(f"n_{after}").isNotNull())
+    drawn = resampling.resampled_sums(located, ["zone_id", "year"], ["source", "row_seq"], ["price", "surface_grnd"]).withColumn("n", F.lit(1))
+    limits = ratio(drawn, ["zone_id", "resample"]).groupBy("zone_id").agg(F.percentile("ratio", F.array(F.lit(0.025), F.lit(0.975))).alias("_limits"))
+    change = F.when(F.col("low") > 1, "up").when(F.col("high") < 1, "down").otherwise("unclear")
+    return (found.join(limits, "zone_id").withColumns({"low": F.col("_limits")[0], "high": F.col("_limits")[1]}).withColumn("change", change)
+            .select("zone_id", f"n_{before}", f"n_{after}", "ratio", "low", "high", "change"))
