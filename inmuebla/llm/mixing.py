@@ -78,17 +78,28 @@ def _partial_pass(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return bounds.select("_source", F.coalesce("_last", F.shiftleft("_bucket", 63 - BUCKET_BITS) - 1).alias("bound"))
 
 
+def _whole_passes() -> Column:
+    return F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")
+
+
+def _block(place: Column, blocks: Column) -> Column:
+    """The block of a pass, from 0, that holds a place in the hashed order."""
+    return F.least(F.floor(place / F.lit(2.0**63) * blocks).cast("int"), blocks - 1)
+
+
 def shard_blocks(sources: DataFrame, shards: int, blocks: int, seed: int = 11) -> DataFrame:
     """Deal each source's blocks to ``shards``: ``source``, ``blocks`` per pass, ``dealt`` (shard of each block).
 
-    ``sources`` has ``source``, ``source_size`` and ``target``. All passes have about ``blocks``
-    blocks together, whatever the data size, so the tree works on a small table.
+    ``sources`` has ``source``, ``source_size``, ``target`` and the ``bound`` of the last, partial pass
+    (-1 without one), of which only the blocks up to the bound are dealt. All passes have about
+    ``blocks`` blocks together, whatever the data size, so the tree works on a small table.
     """
     everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_pass = F.greatest(F.lit(1), F.round(blocks * F.col("source_size") / F.greatest(F.lit(1), F.sum("target").over(everything)))).cast("int")
-    passes = F.ceil(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")
-    deck = (sources.select("source", per_pass.alias("blocks"), passes.alias("_passes"))
-            .select("source", "blocks", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(1), F.col("blocks") * F.col("_passes")) - 1)).alias("block"))
+    last_pass = F.when(F.col("bound") < 0, 0).otherwise(_block(F.col("bound"), F.col("blocks")) + 1)
+    deck = (sources.select("source", per_pass.alias("blocks"), _whole_passes().alias("_passes"), "bound")
+            .withColumn("_used", F.greatest(F.lit(1), F.col("blocks") * F.col("_passes") + last_pass))
+            .select("source", "blocks", F.explode(F.sequence(F.lit(0), F.col("_used") - 1)).alias("block"))
             .withColumn("_low", F.lit(0)).withColumn("_high", F.lit(shards)))
     for level in range((shards - 1).bit_length()):
         node = Window.partitionBy("_low", "_high")
@@ -106,7 +117,7 @@ def shard_blocks(sources: DataFrame, shards: int, blocks: int, seed: int = 11) -
 
 
 def mixture_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share: float = 1.0, max_repeat: float = 3.0,
-                 shards: int = 16, blocks: int = 4096, id_col: str = "doc_id", text: str = "text",
+                 shards: int = 16, blocks: int = 16_384, id_col: str = "doc_id", text: str = "text",
                  source: str = "source") -> tuple[DataFrame, DataFrame]:
     """The sizes table (``id``, ``source``, ``size``, ``place``) and one plan row per source.
 
@@ -116,13 +127,13 @@ def mixture_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share:
     sizes = write_through(docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"),
                                       hashed(id_col).alias("place")), "document-sizes")
     targets = write_through(source_targets(sizes, weights, share, max_repeat), "source-targets")
-    bounds = _partial_pass(sizes, targets)
-    dealt = shard_blocks(targets, shards, blocks).withColumnRenamed("source", "_dealt_source")
-    plan = (targets.join(bounds, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .join(dealt, F.col("source").eqNullSafe(F.col("_dealt_source")))
-            .select(F.col("source").alias("_source"), "source_size", "target",
-                    F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int").alias("_passes"),
-                    F.coalesce("bound", F.lit(-1)).alias("_bound"), F.col("blocks").alias("_blocks"), F.col("dealt").alias("_dealt")))
+    bounded = (targets.join(_partial_pass(sizes, targets), F.col("source").eqNullSafe(F.col("_source")), "left")
+               .select(*targets.columns, F.coalesce("bound", F.lit(-1)).alias("bound")))
+    bounded = write_through(bounded, "source-bounds")
+    dealt = shard_blocks(bounded, shards, blocks).withColumnRenamed("source", "_dealt_source")
+    plan = (bounded.join(dealt, F.col("source").eqNullSafe(F.col("_dealt_source")))
+            .select(F.col("source").alias("_source"), "source_size", "target", _whole_passes().alias("_passes"),
+                    F.col("bound").alias("_bound"), F.col("blocks").alias("_blocks"), F.col("dealt").alias("_dealt")))
     return sizes, write_through(plan, "mixture-plan")
 
 
@@ -130,8 +141,7 @@ def _with_copies(rows: DataFrame, plan: DataFrame, source: Column, size: Column,
     """Join the plan and add ``copies``: the output shard of each time the mixture takes the row."""
     extra = F.when(place <= F.col("_bound"), 1).otherwise(0)
     times = F.when(size > 0, F.col("_passes") + extra).otherwise(0)
-    block = F.floor(place / F.lit(2.0**63) * F.col("_blocks")).cast("int")
-    block = F.least(block, F.col("_blocks") - 1)
+    block = _block(place, F.col("_blocks"))
     every = F.when(times > 0, F.transform(F.sequence(F.lit(0), times - 1), lambda i: F.col("_dealt")[i * F.col("_blocks") + block]))
     return (rows.join(plan, source.eqNullSafe(F.col("_source"))).withColumn("copies", F.coalesce(every, F.array().cast("array<int>")))
             .drop("_source", "_passes", "_bound", "_blocks", "_dealt"))

@@ -26,6 +26,14 @@ def _by_shard(values: list[float], shard: Column | str) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])[F.col(shard) if isinstance(shard, str) else shard]
 
 
+def _apart(copy: Column, id_col: str) -> Column:
+    """A hashed place for each copy of a row: the first three bits differ between eight copies in turn."""
+    place = hashed(F.lit("shard"), id_col, F.shiftright(copy, 3))
+    for bit in range(3):
+        place = place.bitwiseXOR(F.shiftleft(F.shiftright(copy, bit).bitwiseAND(F.lit(1).cast("long")), 62 - bit))
+    return place
+
+
 def propagate(linked: DataFrame, shards: int, capacity: float, rounds: int) -> DataFrame:
     """Move rows (``group``, ``size``, ``place``, ``rank``, ``shard``) towards their groups' shards."""
     for turn in range(rounds):
@@ -53,13 +61,15 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 8, id_col: st
 
     Shards differ in bytes by about one document. ``slot`` counts from 0 without gaps in each
     shard. Null texts are linked to each other and have no bytes of text; repeated rows are linked
-    documents; an empty table gives an empty one.
+    documents, and up to eight copies of a row lie at least about an eighth of the shard apart, so
+    that training doesn't meet them in a row; an empty table gives an empty one.
     """
     body = F.col(text)
-    rows = write_through(docs.select(
+    facts = docs.select(
         F.col(id_col).alias("id"), (F.coalesce(F.octet_length(body), F.lit(0)) + 8).cast("long").alias("size"),
-        F.coalesce(F.crc32(body), F.lit(0)).alias("text_crc32"), F.xxhash64(F.coalesce(body, F.lit("")), body.isNull()).alias("group"),
-        hashed(F.lit("shard"), id_col).alias("place")), "sharded-documents")
+        F.coalesce(F.crc32(body), F.lit(0)).alias("text_crc32"), F.xxhash64(F.coalesce(body, F.lit("")), body.isNull()).alias("group"))
+    copies = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("_n")).select(*facts.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("copy"))
+    rows = write_through(copies.withColumn("place", _apart(F.col("copy"), "id")).drop("copy"), "sharded-documents")
     every = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.coalesce(F.avg("size"), F.lit(0)).alias("mean")).first()
     capacity = every.bytes / shards
     groups = write_through(rows.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "groups")

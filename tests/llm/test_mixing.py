@@ -47,13 +47,25 @@ def test_words_near_targets(spark):
 
 
 def test_shards_get_even_blocks(spark):
-    sources = spark.createDataFrame([("a", 1000, 900.0), ("b", 500, 1500.0), (None, 10, 10.0)], "source string, source_size long, target double")
+    sources = spark.createDataFrame([("a", 1000, 900.0, int(0.9 * 2**63)), ("b", 500, 1500.0, -1), (None, 10, 10.0, -1)],
+                                    "source string, source_size long, target double, bound long")
     dealt = {r.source: r.dealt for r in mixing.shard_blocks(sources, 6, 600).collect()}
     counts = [sum(list(d).count(s) for d in dealt.values()) for s in range(6)]
     assert max(counts) - min(counts) <= 3
     assert all(set(dealt[s]) == set(range(6)) for s in ("a", "b"))
 
 
+def test_shards_get_even_shares_of_every_source(spark):
+    # The targets take a small part of the big source only, and the small one more than twice.
+    rng = random.Random(9)
+    docs = documents(spark, [prose(rng, 3) for _ in range(12_000)], ["a"] * 11 + ["b"])
+    mixed = mixing.mix(docs, weights=(1, 2), share=0.3, shards=4)
+    words = {(r.source, r.mix_shard): r.n for r in mixed.groupBy("source", "mix_shard").agg(F.sum(mixing.word_count("text")).alias("n")).collect()}
+    for source in "ab":
+        shares = [words[source, s] for s in range(4)]
+        assert max(shares) < 1.25 * min(shares)
+
+
 def test_mixture_rows(spark):
     rng = random.Random(8)
     docs = documents(spark, [prose(rng, 20) for _ in range(400)] + [None], ["a", "b", "c"])

@@ -47,3 +47,14 @@ def test_group_larger_than_a_shard(spark):
 def test_odd_rows(spark):
     placed(spark, odd_texts(random.Random(11)), 4)
     placed(spark, [], 4)
+
+
+def test_copies_lie_apart(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [prose(rng, 12) for _ in range(600)])
+    docs = docs.unionByName(docs).unionByName(docs)
+    shards = {}
+    for r in sharding.assign_shards(docs, shards=3).collect():
+        shards.setdefault(r.shard, {})[r.slot] = r.doc_id
+    assert sum(map(len, shards.values())) == 1800
+    assert all(len({slots[s + i] for i in range(10)}) == 10 for slots in shards.values() for s in range(len(slots) - 9))
