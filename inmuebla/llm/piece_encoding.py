@@ -2,6 +2,7 @@
 
 A text is normalised here, by the model's own compiled character map: at each place the longest
 sequence that the map knows is replaced, and the source bytes of every normalised byte are kept.
+Bytes that are not UTF-8, as damaged texts have them, each count as one replacement character.
 The library then only cuts the normalised text into pieces, whose byte lengths are added up and
 projected to the source. Ids and decoded texts equal those of the library.
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import merge
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,14 @@ BATCH_PIECES = 1_000_000
 
 SPACE = "▁".encode()
 
+#: What stands for a byte that belongs to no character, as in the library.
+REPLACEMENT = "\ufffd".encode()
+
+#: Runs of whole UTF-8 characters, or else (as a group) one byte that belongs to none.
+CHARACTERS = re.compile(
+    rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xed[\x80-\x9f][\x80-\xbf]"
+    rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})++|([\x80-\xff])")
+
 #: Field numbers of a stored model, and the types of pieces.
 PIECE, TRAINER, NORMALIZER = 1, 2, 3
 UNKNOWN, USER_DEFINED, BYTE = 2, 4, 6
@@ -52,6 +62,15 @@ def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield key >> 3, value
 
 
+def malformed(text: bytes) -> list[tuple[int, int, bytes]]:
+    """The bytes of ``text`` that belong to no character: start, end and replacement of each."""
+    try:
+        text.decode()
+        return []
+    except UnicodeDecodeError:
+        return [(m.start(), m.end(), REPLACEMENT) for m in CHARACTERS.finditer(text) if m[1]]
+
+
 class CharacterMap:
     """A compiled character map: a double-array trie of source sequences, then their replacements."""
 
@@ -116,14 +135,15 @@ class PieceModel:
 
         def keep(end: int) -> None:
             parts.append(text[done:end])
-            starts.append(np.arange(done, end))
-            ends.append(np.arange(done + 1, end + 1))
+            starts.append(np.arange(done, end, dtype=np.int32))
+            ends.append(np.arange(done + 1, end + 1, dtype=np.int32))
 
-        for start, end, new in self.map.replacements(text):
+        # The map knows whole characters only, so the two never overlap.
+        for start, end, new in merge(self.map.replacements(text), malformed(text)):
             keep(start)
             parts.append(new)
-            starts.append(np.full(len(new), start))
-            ends.append(np.full(len(new), end))
+            starts.append(np.full(len(new), start, np.int32))
+            ends.append(np.full(len(new), end, np.int32))
             done = end
         keep(len(text))
         normal, start, end = np.frombuffer(b"".join(parts), np.uint8), np.concatenate(starts), np.concatenate(ends)
@@ -136,7 +156,7 @@ class PieceModel:
             out, times = out.replace(b" ", space), np.where(blank, len(space), 1)
             start, end = np.repeat(start, times), np.repeat(end, times)
         if self.dummy_prefix and text:
-            first = start[:1] if len(start) else [0]
+            first = start[:1] if len(start) else np.zeros(1, np.int32)
             out = space + out
             start, end = (np.concatenate([np.repeat(first, len(space)), x]) for x in (start, end))
             end[:len(space)] = start[:len(space)]

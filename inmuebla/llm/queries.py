@@ -107,4 +107,4 @@ def encoded_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None =
     pieces = piece_encoding.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
     return piece_encoding.decode(pieces, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.element_at("ends", -1), F.lit(0)).alias("n_bytes"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_bytes"))

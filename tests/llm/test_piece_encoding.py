@@ -1,10 +1,11 @@
+import hashlib
 import os
 import random
 
 import pytest
 import sentencepiece
 
-from inmuebla.llm import piece_encoding
+from inmuebla.llm import piece_encoding, queries
 from tests.llm.rows import documents, odd_texts, prose
 
 SIGNS = ["ﬁ", "Ⅷ", "½", "\t", "\r\n", "Ａ", "　", "é", "é", "​", "한", "ᄒ", "\x00", "▁", "🙂", "ｶﾞ", "…", "﻿", "a", "b", " ", "  "]
@@ -62,6 +63,29 @@ def test_replaced_characters_keep_their_source_bytes(model):
     assert sources["▁VIII"] == " Ⅷ"
 
 
+def test_damaged_texts_are_encoded_as_the_library_does(spark, model):
+    # Texts damaged for this test: single, cut-off, overlong and surrogate bytes among whole characters.
+    parts = [b"\xff", b"\x80", b"\xc3", b"\xf0\x9f", b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", "é▁🙂\ufffd".encode(), b"a", b" "]
+    rng = random.Random(3)
+    texts = parts + [b"".join(rng.choices(parts, k=rng.randint(2, 12))) for _ in range(200)]
+    docs = spark.createDataFrame([(i, bytearray(text)) for i, text in enumerate(texts)], "doc_id bigint, text binary")
+    docs = docs.selectExpr("doc_id", "cast(text as string) text")
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rows = piece_encoding.decode(piece_encoding.encode(docs, model).drop("text"), model).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.ids == library.encode(texts[r.doc_id]) and r.decoded == library.decode(r.ids)
+        assert r.ends[-1] == len(texts[r.doc_id])
+
+
+def test_texts_without_pieces_keep_their_row(spark, scratch):
+    documents(spark, [None, "", "two words"]).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.encoded_pieces(spark, scratch).collect()}
+    nothing = hashlib.sha256(b"").hexdigest()
+    assert rows[0][1:] == rows[1][1:] == (0, nothing, nothing, 0)
+    assert rows[2].n_tokens > 0 and rows[2].n_bytes == 9
+
+
 def test_empty_table_and_refused_models(spark, model):
     assert piece_encoding.encode(documents(spark, []), model).count() == 0
     own_symbol = b"\x0a\x07\x0a\x03<x>\x18\x04"
