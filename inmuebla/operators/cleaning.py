@@ -32,7 +32,6 @@ from inmuebla import config
 from inmuebla.functions import geo
 from inmuebla.functions.text import fold_accents
 from inmuebla.operators.zones import near_declared, zones_by_name
-from inmuebla.session import cut_lineage
 
 CONTENT_KEY = ["desc_good", "municipio", "surface_grnd", "colonia"]
 
@@ -123,6 +122,14 @@ def keep_first(df: DataFrame, key: list[str]) -> DataFrame:
             .select(*df.columns))
 
 
+def digest_descriptions(df: DataFrame) -> DataFrame:
+    """Replace each description by its 32-byte digest.
+
+    Deduplication only asks whether descriptions are equal, so shuffles need not carry the texts.
+    """
+    return df.withColumn("desc_good", F.unhex(F.sha2("desc_good", 256)))
+
+
 def with_projection(df: DataFrame) -> DataFrame:
     x, y = geo.project_xy(F.col("lng"), F.col("lat"))
     return df.withColumns({"x": x, "y": y})
@@ -198,21 +205,21 @@ def cleaning_steps(listings: DataFrame, mun_zones: DataFrame, r: CleaningRules =
     """Every input row with ``step``: the first step that removes it (null for survivors).
 
     ``reason`` explains step 11 ('unknown_municipality' or 'too_far'). Survivors carry the
-    cleaned columns; the row-local steps are evaluated once, the two deduplications and the
-    location check add one join each on the unique ``(source, row_seq)``.
+    cleaned columns. ``listings`` is read several times, so it should come from storage. The
+    two deduplications move keys only, and just the rows that reach them are joined with their
+    results, on the unique ``(source, row_seq)``.
     """
     first = (F.when(~mode_ok(r), 1).when(~surface_ok(r), 2).when(~required_ok(), 3))
     base = listings.withColumn("_s", first)
     base = base.withColumn("price", F.when(F.col("_s").isNull(), converted_price(r)).otherwise(F.col("price")))
     base = base.withColumn("_s", F.when(F.col("_s").isNull() & ~price_ok(r), 5).otherwise(F.col("_s")))
-    # Read by both deduplications and by the final flagging: compute it once.
-    base = cut_lineage(base)
     p5 = base.where(F.col("_s").isNull())
-    k6 = keep_first(p5, ["id_offer"])
+    k6 = keep_first(digest_descriptions(p5.select("source", "row_seq", "id_offer", *CONTENT_KEY)), ["id_offer"])
     k7 = keep_first(k6, CONTENT_KEY)
     kept6 = k6.select("source", "row_seq", F.lit(True).alias("_k6"))
     kept7 = k7.select("source", "row_seq", F.lit(True).alias("_k7"))
-    staged = (base.join(kept6, ["source", "row_seq"], "left").join(kept7, ["source", "row_seq"], "left"))
+    staged = (p5.join(kept6, ["source", "row_seq"], "left").join(kept7, ["source", "row_seq"], "left")
+              .unionByName(base.where(F.col("_s").isNotNull()), allowMissingColumns=True))
     staged = staged.withColumn("_s", F.coalesce(
         F.col("_s"), F.when(F.col("_k6").isNull(), 6), F.when(F.col("_k7").isNull(), 7),
         F.when(~bbox_ok(r), 8)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inmuebla.operators import cleaning, harmonize, zones
+from inmuebla.session import cut_lineage
 from inmuebla.sources import tables
 
 SALE_COLUMNS = ["source", "row_seq", "year", "id_offer", "type", "price", "surface_grnd", "surface_good",
@@ -94,7 +95,7 @@ def validated_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_steps(spark: SparkSession, data_dir: str,
                    rules: cleaning.CleaningRules = cleaning.SALES) -> DataFrame:
     """Every harmonised row with the first step that removed it (null for survivors)."""
-    listings = all_listings(spark, data_dir).select(*CLEANING_INPUT)
+    listings = cut_lineage(all_listings(spark, data_dir).select(*CLEANING_INPUT))
     return cleaning.cleaning_steps(listings, municipality_layer(spark, data_dir), rules)
 
 

@@ -74,8 +74,14 @@ def house_price_m2_grid(spark: SparkSession, data_dir: str, size: int = config.G
 
     Cells with fewer than ``nb_min`` offers are masked (class 0) but still count in the breaks.
     """
-    sales = plans.validated_sales(spark, data_dir).where((F.col("year") == year) & (F.col("type") == house_type))
-    cells = cut_lineage(grids.regular_cells(sales, grid_frame(spark, data_dir), size))
+    return house_grid(plans.validated_sales(spark, data_dir), grid_frame(spark, data_dir), size, nb_min, year, house_type)
+
+
+def house_grid(sales: DataFrame, frame: DataFrame, size: int = config.GRID_SIZE, nb_min: int = 3, year: int = 2023,
+               house_type: str = config.TYPE_HOUSE) -> DataFrame:
+    """The rows of :func:`house_price_m2_grid` for the given sales."""
+    houses = sales.where((F.col("year") == year) & (F.col("type") == house_type))
+    cells = cut_lineage(grids.regular_cells(houses, frame, size))
     classed = classify.with_classes(cells, [], "price_m2", "price_m2").withColumn(
         "class_label", classify.class_label(F.col("class_id"), F.col("breaks"), "price_m2"))
     masked = classify.mask_low_support(classed, nb_min, label_col="class_label")
@@ -128,9 +134,8 @@ def _classed_by_type(rows: DataFrame, ids: Sequence[str], scale_year: int) -> Da
                                  breaks_from=long.where(F.col("year") == scale_year))
 
 
-def _sales_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated sales of houses and flats."""
-    return plans.validated_sales(spark, data_dir).where(F.col("type").isin(config.TYPE_HOUSE, config.TYPE_FLAT))
+def _houses_and_flats(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("type").isin(config.TYPE_HOUSE, config.TYPE_FLAT))
 
 
 def adaptive_grid_maps_by_type(spark: SparkSession, data_dir: str, nb_min: int = 3, scale_year: int = 2023) -> DataFrame:
@@ -138,7 +143,12 @@ def adaptive_grid_maps_by_type(spark: SparkSession, data_dir: str, nb_min: int =
 
     Leaves with fewer than ``nb_min`` offers are masked (class 0) but still count in the breaks.
     """
-    leaves = cut_lineage(grids.adaptive_cells(_sales_by_type(spark, data_dir), grid_frame(spark, data_dir), ["year", "type"]))
+    return adaptive_grid_by_type(plans.validated_sales(spark, data_dir), grid_frame(spark, data_dir), nb_min, scale_year)
+
+
+def adaptive_grid_by_type(sales: DataFrame, frame: DataFrame, nb_min: int = 3, scale_year: int = 2023) -> DataFrame:
+    """The rows of :func:`adaptive_grid_maps_by_type` for the given sales."""
+    leaves = cut_lineage(grids.adaptive_cells(_houses_and_flats(sales), frame, ["year", "type"]))
     classed = _classed_by_type(leaves, ["cell_size", "ix", "iy"], scale_year)
     labels = [classify.class_label(F.col("class_id"), F.col("breaks"), m) for m in ("price_m2", "offers_km2")]
     labelled = classed.withColumn("class_label", F.when(F.col("metric") == "price_m2", labels[0]).otherwise(labels[1]))
@@ -149,7 +159,7 @@ def adaptive_grid_maps_by_type(spark: SparkSession, data_dir: str, nb_min: int =
 
 def tract_maps_by_type(spark: SparkSession, data_dir: str, nb_min: int = config.TRACT_NB_MIN, scale_year: int = 2023) -> DataFrame:
     """Houses and flats per census tract, with all years on one scale per type."""
-    stats = cut_lineage(zone_stats(_sales_by_type(spark, data_dir), plans.tract_layer(spark, data_dir), nb_min, ("year", "type")))
+    stats = cut_lineage(zone_stats(_houses_and_flats(plans.validated_sales(spark, data_dir)), plans.tract_layer(spark, data_dir), nb_min, ("year", "type")))
     return _classed_by_type(stats, ["zone_id"], scale_year).select(
         F.col("year").cast("int"), "type", "zone_id", "metric", F.col("nb_offers").cast("bigint"), "value", "class_id")
 

@@ -1,8 +1,8 @@
 """The scheduled rebuild: every stage from stored pages and extracts to maps and exports.
 
 Stages hand over through written tables in one run folder, so each stage reads a short plan
-from storage instead of recomputing its inputs. The validated points feed every grid, zone map
-and export.
+from storage instead of recomputing its inputs. Sale offers are cleaned once; the validated points
+feed every grid, zone map and export.
 """
 
 from __future__ import annotations
@@ -47,14 +47,17 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
     save("validation_report", plans.validation_from_steps(steps))
     sales = save("validated_sales", steps.where(F.col("step").isNull()).select(*plans.SALE_COLUMNS)
                  .withColumn("mode", F.lit("Venta")), ("source", "mode"))
-    rentals = cleaning.clean_validate(listings, mun, cleaning.RENTALS).select(
+    offers = cleaning.digest_descriptions(listings.select(*plans.CLEANING_INPUT))
+    rentals = cleaning.clean_validate(offers, mun, cleaning.RENTALS).select(
         "source", "row_seq", "year", "type", "price", "surface_grnd", "x", "y", "municipio", "mun_reel")
     save("validated_rentals", rentals.withColumn("mode", F.lit("Renta")), ("source", "mode"))
     points_csv = sinks.write_csv(sales.select("source", "mode", "row_seq", "id_offer", "type", "price", "surface_grnd",
                                               "municipio", "colonia", F.col("x").alias("X"), F.col("y").alias("Y")),
                                  f"{out}/validated_points_csv", ("source", "mode"))
     written.append(("validated_points_csv", points_csv))
-    save("validated_neighborhood_points", reports.clean_validate_neighborhoods(spark, data_dir)
+    cleaned = steps.where(F.col("step").isNull() | (F.col("step") > 10))
+    save("validated_neighborhood_points",
+         reports.near_declared_neighborhoods(cleaned, zones.where(F.col("layer") == "COL"))
          .withColumn("mode", F.lit("Venta")), ("source", "mode"))
 
     frame = grids.grid_frame(mun)
@@ -64,8 +67,8 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
     adaptive = grids.adaptive_cells(sales, frame, ["year"])
     save("adaptive_grid_maps", maps._classed_long(adaptive, ["year", "cell_size", "ix", "iy"], ["year"])
          .drop("breaks"), ("year", "metric"))
-    save("adaptive_grid_maps_by_type", maps.adaptive_grid_maps_by_type(spark, data_dir), ("year", "type", "metric"))
-    save("house_price_m2_grid", maps.house_price_m2_grid(spark, data_dir))
+    save("adaptive_grid_maps_by_type", maps.adaptive_grid_by_type(sales, frame), ("year", "type", "metric"))
+    save("house_price_m2_grid", maps.house_grid(sales, frame))
     for layer, nb_min in (("MUN", 50), ("TRACT", 5), ("COL", 5)):
         stats = maps.zone_stats(sales, zones.where(F.col("layer") == layer), nb_min)
         save(f"zone_maps_{layer.lower()}", maps.classify.with_classes(stats, ["year"], "price_m2", "price_m2")

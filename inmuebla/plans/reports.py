@@ -40,8 +40,12 @@ def clean_validate_neighborhoods(spark: SparkSession, data_dir: str,
     Same-name polygons are checked together (one row per offer, kept if any is near).
     ``col_reel`` names every neighbourhood polygon that actually contains or touches the point.
     """
-    cleaned = plans.cleaned(spark, data_dir, rules)
-    col_layer = plans.neighborhood_layer(spark, data_dir)
+    return near_declared_neighborhoods(plans.cleaned(spark, data_dir, rules), plans.neighborhood_layer(spark, data_dir), rules)
+
+
+def near_declared_neighborhoods(cleaned: DataFrame, col_layer: DataFrame,
+                                rules: cleaning.CleaningRules = cleaning.SALES) -> DataFrame:
+    """The rows of :func:`clean_validate_neighborhoods` for the given cleaned offers."""
     named = zones.zones_by_name(col_layer, ["parent_name", "name"])
     checked = zones.near_declared(cleaned, named, [("municipio", "parent_name"), ("colonia", "name")],
                                   rules.tolerance, "inner").where(F.col("dist_ok"))

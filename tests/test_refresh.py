@@ -1,5 +1,6 @@
 """The scheduled rebuild writes every output, and each equals its standalone job."""
 
+from inmuebla.operators import cleaning as operators
 from inmuebla.plans import cleaning, crawl, maps, refresh, reports
 
 
@@ -18,6 +19,16 @@ def test_refresh_outputs_match_jobs(spark, small, scratch):
     assert out["attrition_report"] == out["validation_report"] == 4
 
 
+def test_refresh_cleans_sales_once_and_moves_no_descriptions(spark, small, scratch, monkeypatch):
+    cleaned, moved = [], []
+    clean, first = operators.clean_listings, operators.keep_first
+    monkeypatch.setattr(operators, "clean_listings", lambda df, r=operators.SALES: cleaned.append(r) or clean(df, r))
+    monkeypatch.setattr(operators, "keep_first", lambda df, key: moved.append(df.schema["desc_good"].dataType.typeName()) or first(df, key))
+    refresh.end_to_end_refresh(spark, small, f"{scratch}/run")
+    assert cleaned == [operators.RENTALS]
+    assert moved == ["binary"] * 4
+
+
 def test_sales_from_pages_reach_the_map(spark, medium, scratch):
     from inmuebla.plans import crawl, refresh
 
